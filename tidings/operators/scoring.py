@@ -150,7 +150,9 @@ def mean_polarity(docs: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
         rows = _attach(rows, vocab, small, f"p{j}", str(j))
     p = F.col("lex0")
     intensified = F.col("kind1") == INTENSIFIER
-    p = F.when(intensified, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), p * F.col("weight1")))).otherwise(p)
+    # greatest/least skip nulls, so the clamp must only see lexicon words.
+    p = F.when(p.isNotNull() & intensified,
+               F.greatest(F.lit(-1.0), F.least(F.lit(1.0), p * F.col("weight1")))).otherwise(p)
     p = (F.when(F.col("kind1") == NEGATOR, p * F.col("weight1"))
          .when(intensified & (F.col("kind2") == NEGATOR), p * F.col("weight2"))
          .otherwise(p))
