@@ -1,9 +1,14 @@
 """Streaming jobs over topic messages.
 
 Every job takes a streaming DataFrame with the message envelope (from a Kafka source, or a folder of
-message files), removes redelivered copies of a (topic, partition, offset) with a watermark-bounded
-de-duplication (copies carry the same timestamp, so the state only spans ``dedupe_delay``), and
-writes through a sink that a re-run of the same micro-batch leaves unchanged.
+message files), removes redelivered copies of a (topic, partition, offset), and writes through a sink
+that a re-run of the same micro-batch leaves unchanged.
+
+De-duplication is exact by default: the keys seen so far live in the state store (the session
+defaults to the RocksDB provider, which keeps them on local disk and in the checkpoint), so the
+result is the same however the input is cut into files and batches. A job may instead pass a
+``dedupe_delay``: state then only spans that much event time, and rows older than the watermark are
+dropped. A Kafka source never re-reads a committed offset, so for it ``dedupe_delay`` costs nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +24,6 @@ from tidings.operators import ingest, scoring, wordcount
 from tidings.sources import sinks
 from tidings.streaming.runner import run
 
-DEDUPE_DELAY = "1 day"
 
 
 @dataclass
@@ -34,8 +38,10 @@ class StreamDirs:
         return cls(f"{base}/checkpoint", f"{base}/output")
 
 
-def dedupe(messages: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop redelivered copies of a message, keeping de-duplication state for ``delay`` of event time."""
+def dedupe(messages: DataFrame, delay: str | None = None) -> DataFrame:
+    """Drop redelivered copies of a message: exactly, or within ``delay`` of event time when given."""
+    if delay is None:
+        return messages.dropDuplicates(ingest.MESSAGE_KEY)
     return (messages.withWatermark("timestamp", delay)
             .dropDuplicatesWithinWatermark(ingest.MESSAGE_KEY))
 
