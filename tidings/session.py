@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -63,3 +64,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{root}/tidings/rdd-checkpoints")
     return root
+
+
+class StepStore:
+    """Written tables for the steps of an iterative job, alternating between two slots.
+
+    Each ``save`` writes a DataFrame under the state root and returns a fresh scan of it, which cuts
+    the plan and lineage of the step; the slot written two steps earlier is overwritten, so storage
+    stays at two steps' worth.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.base = new_state_dir(spark, job)
+        self.steps: dict[str, int] = {}
+
+    def save(self, df, name: str = "step"):
+        step = self.steps.get(name, 0)
+        self.steps[name] = step + 1
+        path = f"{self.base}/{name}-{step % 2}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
