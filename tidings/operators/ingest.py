@@ -28,9 +28,14 @@ def decode_text_messages(messages: DataFrame) -> DataFrame:
                     strip_non_ascii(F.col("text")).alias("ascii_text")))
 
 
-def text_contents(messages: DataFrame) -> DataFrame:
-    """Distinct valid text messages with ``content``: the decoded text without non-ASCII characters."""
-    return (distinct_messages(messages)
+def text_contents(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Valid text messages with ``content``: the decoded text without non-ASCII characters.
+
+    With ``dedupe=False`` redelivered copies stay; callers then remove them on smaller derived rows
+    keyed by the message position, which keeps raw message bytes out of the shuffle.
+    """
+    source = distinct_messages(messages) if dedupe else messages
+    return (source
             .select("topic", "partition", "offset", "timestamp",
                     strip_non_ascii(decode_utf8(F.col("value"))).alias("content"))
             .where(F.col("content").isNotNull()))

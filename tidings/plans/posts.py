@@ -17,7 +17,7 @@ WHOLE_WORLD = filters.WHOLE_WORLD
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "post_messages")
+    return read_table(spark, root, "post_messages", spread=True)
 
 
 def posts(spark: SparkSession, root: str) -> DataFrame:

@@ -14,9 +14,24 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of one table of the folder."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Batch read of one table of the folder; ``spread`` see :func:`spread_input`."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread_input(df) if spread else df
+
+
+def spread_input(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    A table stored as a few large row groups is read by a few tasks, and the text work that follows
+    (JSON parsing, regular expressions) would run on those alone. Then the rows are dealt round-robin
+    over ``min_tasks`` partitions (default: the default parallelism). A scan of many files already
+    has enough tasks and is left alone, so on a large input this adds no shuffle.
+    """
+    target = min_tasks or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def _is_local_file(path: str) -> bool:
