@@ -95,4 +95,4 @@ def polarity(text, lex: dict, mods: dict) -> float:
         elif k1 == "intensifier" and k2 == "negator":
             p *= w2
         values.append(p)
-    return sum(values) / len(values) if values else 0.0
+    return round_half_up(sum(values) / len(values), 12) if values else 0.0

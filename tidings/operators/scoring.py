@@ -25,7 +25,8 @@ Polarity (the mean of the opinion words' polarity in [-1, 1]):
   * an intensifier right before a lexicon word multiplies it by the intensifier's weight, clamped to
     [-1, 1]; a negator right before the word, or right before its intensifier, then multiplies by the
     negator's weight;
-  * the score is the mean over lexicon-word occurrences, 0 when there is none.
+  * the score is the mean over lexicon-word occurrences, 0 when there is none, rounded to 12 places
+    so that summation noise cannot move an exact 0 off zero.
 """
 
 from __future__ import annotations
@@ -45,6 +46,7 @@ BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 EXCLAMATION_STEP, EXCLAMATION_MAX = 0.292, 4
 QUESTION_STEP, QUESTION_MAX = 0.18, 0.96
 COMPOUND_ALPHA = 15.0
+POLARITY_PLACES = 12
 
 VALENCE_SCORER, POLARITY_SCORER = "valence", "polarity"
 BOOSTER, DAMPENER, NEGATOR, INTENSIFIER = "booster", "dampener", "negator", "intensifier"
@@ -157,5 +159,7 @@ def mean_polarity(docs: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
          .when(intensified & (F.col("kind2") == NEGATOR), p * F.col("weight2"))
          .otherwise(p))
     agg = rows.select("_id", p.alias("p")).groupBy("_id").agg(F.avg("p").alias("polarity"))
-    polarity = F.coalesce(F.col("polarity"), F.lit(0.0))
+    # Rounded to 12 places so that float noise of summing in another order (for example
+    # -0.15 + 0.77 - 0.62) cannot turn an exact 0 into a positive or negative label.
+    polarity = F.round(F.coalesce(F.col("polarity"), F.lit(0.0)), POLARITY_PLACES)
     return agg.select(F.col("_id").alias(id_col), polarity.alias("polarity"), sentiment_label(polarity).alias("label"))
