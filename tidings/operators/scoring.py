@@ -67,14 +67,32 @@ def _vocabulary(lexicon: DataFrame, value_col: str, modifiers: DataFrame, scorer
 
 
 def _token_rows(docs: DataFrame, id_col: str, text_col: str, lookback: int) -> DataFrame:
+    """One row per token: ``_id, pos, tok, p1..p{lookback}`` plus the document-level columns.
+
+    The look-back tokens and the document-level facts (first 'but', shouting, emphasis) are taken
+    from the token array before it is exploded, so a token row carries a few short strings and
+    never the whole text: a long text costs time linear in its length.
+    """
+    text = F.col("_text")
+    toks = F.col("_toks")
+    bangs = F.least(char_count(text, "!"), F.lit(EXCLAMATION_MAX))
+    qmarks = char_count(text, "?")
+    emphasis = (bangs * EXCLAMATION_STEP
+                + F.when(qmarks > 3, F.lit(QUESTION_MAX)).when(qmarks > 1, qmarks * QUESTION_STEP).otherwise(0.0))
+
+    def with_context(t: Column, i: Column) -> Column:
+        return F.struct(t.alias("tok"), *[F.get(toks, i - j).alias(f"p{j}") for j in range(1, lookback + 1)])
+
     base = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-            .withColumn("_toks", scoring_tokens(F.col("_text"))))
-    exploded = base.select("_id", "_text", "_toks", F.posexplode_outer("_toks").alias("pos", "tok"))
-    cols = [F.col("_id"), F.col("_text"), F.col("pos"), F.col("tok"),
-            F.array_position(F.transform("_toks", lambda t: F.lower(t)), "but").alias("but_at")]
-    for j in range(1, lookback + 1):
-        cols.append(F.get(F.col("_toks"), F.col("pos") - j).alias(f"p{j}"))
-    return exploded.select(*cols)
+            .withColumn("_toks", scoring_tokens(text)))
+    per_doc = base.select(
+        "_id",
+        F.coalesce(emphasis, F.lit(0.0)).alias("e"),
+        F.coalesce(is_all_caps(text), F.lit(False)).alias("caps_text"),
+        F.array_position(F.transform(toks, lambda t: F.lower(t)), "but").alias("but_at"),
+        F.transform(toks, with_context).alias("_ctx"))
+    exploded = per_doc.select("_id", "e", "caps_text", "but_at", F.posexplode_outer("_ctx").alias("pos", "c"))
+    return exploded.select("_id", "e", "caps_text", "but_at", "pos", "c.*")
 
 
 def _attach(rows: DataFrame, vocab: DataFrame, small: bool, token: str, suffix: str) -> DataFrame:
@@ -100,7 +118,7 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
 
     is_lex = F.col("lex0").isNotNull()
     v = F.coalesce(F.col("lex0"), F.lit(0.0))
-    caps = is_lex & is_all_caps(F.col("tok")) & ~is_all_caps(F.col("_text")) & (v != 0)
+    caps = is_lex & is_all_caps(F.col("tok")) & ~F.col("caps_text") & (v != 0)
     v = F.when(caps, v + _sign(v) * CAPS_BOOST).otherwise(v)
     for j, scale in zip((1, 2, 3), LOOKBACK_SCALES):
         active = is_lex & F.col(f"p{j}").isNotNull() & F.col(f"lex{j}").isNull()
@@ -113,13 +131,7 @@ def valence_scores(docs: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
          .when((but_at > 0) & (here > but_at), v * AFTER_BUT)
          .otherwise(v))
 
-    text = F.col("_text")
-    bangs = F.least(char_count(text, "!"), F.lit(EXCLAMATION_MAX))
-    qmarks = char_count(text, "?")
-    emphasis = (bangs * EXCLAMATION_STEP
-                + F.when(qmarks > 3, F.lit(QUESTION_MAX)).when(qmarks > 1, qmarks * QUESTION_STEP).otherwise(0.0))
-
-    scored = rows.select("_id", "tok", v.alias("v"), F.coalesce(emphasis, F.lit(0.0)).alias("e"))
+    scored = rows.select("_id", "tok", v.alias("v"), "e")
     agg = scored.groupBy("_id").agg(
         F.sum("v").alias("sv"),
         F.max("e").alias("e"),
