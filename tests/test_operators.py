@@ -160,3 +160,13 @@ def test_timeline_merge_is_order_free_and_idempotent(spark, data_dir, folder):
     state = timelines.merge_timeline(state, late)
     want = timelines.upsert_timeline(fetches)
     assert sorted(state.drop("fetch_times").collect()) == sorted(want.collect())
+
+
+def test_union_and_preview(spark):
+    from tidings.operators.timelines import union_timelines
+
+    a = spark.createDataFrame([(1, "x")], "id long, text string")
+    b = spark.createDataFrame([(1, "x"), (0, "y")], "id long, text string")
+    both = union_timelines(a, b)
+    assert both.count() == 3
+    assert [r.id for r in sinks.preview(both, "id", 2).collect()] == [0, 1]

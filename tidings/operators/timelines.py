@@ -116,3 +116,11 @@ def distinct_posts(fetches: DataFrame) -> DataFrame:
     return (fetches.groupBy("id")
             .agg(F.min_by("text", F.col("fetched_at")).alias("text"))
             .select(F.col("id").alias("post_id"), "text"))
+
+
+def union_timelines(*frames: DataFrame) -> DataFrame:
+    """Concatenate timeline fetches kept as separate inputs, by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

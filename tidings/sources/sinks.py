@@ -99,3 +99,16 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, topics: str, start
             .option("subscribe", topics)
             .option("startingOffsets", starting)
             .load())
+
+
+def preview(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows by ``key``: a deterministic head for a look at a table."""
+    return df.orderBy(key).limit(n)
+
+
+def console_preview(stream: DataFrame, checkpoint: str, mode: str = "update", rows: int = 20):
+    """Print each micro-batch's result to the console (drains the input and stops)."""
+    from tidings.streaming.runner import run
+
+    return run(stream.writeStream.outputMode(mode).format("console").option("numRows", str(rows))
+               .option("truncate", "false"), checkpoint)
