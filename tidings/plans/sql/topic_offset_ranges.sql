@@ -6,6 +6,6 @@ WITH both_topics AS (
 SELECT topic, "partition",
        min("offset") AS min_offset, max("offset") AS max_offset,
        count(DISTINCT "offset") AS messages, count(*) AS "rows",
-       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+       timezone('UTC', min("timestamp")) AS first_ts, timezone('UTC', max("timestamp")) AS last_ts
 FROM both_topics
 GROUP BY topic, "partition"

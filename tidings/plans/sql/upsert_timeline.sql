@@ -6,6 +6,6 @@ WITH ranked AS (
   FROM timeline_posts
 )
 SELECT id, account, created_at, text, lang, retweet_count, favorite_count, in_reply_to_status_id,
-       first_fetched_at, last_fetched_at, fetches
+       timezone('UTC', first_fetched_at) AS first_fetched_at, timezone('UTC', last_fetched_at) AS last_fetched_at, fetches
 FROM ranked
 WHERE rn = 1
