@@ -59,14 +59,6 @@ def new_state_dir(spark: SparkSession, job: str) -> str:
     return f"{state_root(spark)}/tidings/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint()`` at the state root and return it."""
-    root = state_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{root}/tidings/rdd-checkpoints")
-    return root
-
-
 class StepStore:
     """Written tables for the steps of an iterative job, alternating between two slots.
 
