@@ -12,6 +12,16 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 INVALID_UTF8, MALFORMED_JSON, NO_TEXT = "invalid_utf8", "malformed_json", "no_text"
 
 
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add expensive columns so that they are computed once, where they stand in the plan.
+
+    A filter on a plain derived column is pushed below an earlier repartition, which would evaluate
+    the expression (a JSON parse, a decode) both in the scan tasks and again after the shuffle. Columns
+    produced by a one-element generator are not inlined into pushed-down filters.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); redelivered copies of a message are exact copies."""
     return messages.dropDuplicates(MESSAGE_KEY)
@@ -35,10 +45,10 @@ def text_contents(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     keyed by the message position, which keeps raw message bytes out of the shuffle.
     """
     source = distinct_messages(messages) if dedupe else messages
-    return (source
-            .select("topic", "partition", "offset", "timestamp",
-                    strip_non_ascii(decode_utf8(F.col("value"))).alias("content"))
-            .where(F.col("content").isNotNull()))
+    keyed = source.select("topic", "partition", "offset", "timestamp", "value")
+    return (with_computed(keyed, content=strip_non_ascii(decode_utf8(F.col("value"))))
+            .where(F.col("content").isNotNull())
+            .drop("value"))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -47,8 +57,8 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     A valid post is valid UTF-8 holding one JSON object whose ``text`` is a non-null string.
     """
     decoded = decode_utf8(F.col("value"))
-    parsed = messages.withColumn("json_text", decoded).withColumn(
-        "post", F.from_json("json_text", POST_JSON, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"}))
+    post = F.from_json(decoded, POST_JSON, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
+    parsed = with_computed(messages, json_text=decoded, post=post)
     malformed = F.col("post").isNull() | F.col(f"post.{CORRUPT_FIELD}").isNotNull()
     reason = (F.when(F.col("json_text").isNull(), F.lit(INVALID_UTF8))
               .when(malformed, F.lit(MALFORMED_JSON))
