@@ -54,6 +54,7 @@ def test_running_totals_match_plain_window(spark):
 
 
 def test_kmeans_recovers_planted_groups(spark):
+    # Made-up points for the test: three well separated groups in two dimensions.
     pts = {1: (0, 0), 2: (0, 1), 3: (1, 0), 4: (1, 1), 5: (10, 10), 6: (10, 11), 7: (11, 10), 8: (-10, 10), 9: (-10, 12)}
     rows = [(i, d, float(v)) for i, xy in pts.items() for d, v in zip(("x", "y"), xy) if v != 0]
     vectors = spark.createDataFrame(rows, "post_id long, term string, weight double")
@@ -125,6 +126,7 @@ def test_csv_round_trip_keeps_odd_values(spark, scratch):
 
 
 def test_publish_once_is_idempotent(spark, scratch):
+    # Made-up messages for the test, one of them repeated.
     df = spark.createDataFrame([(1, "t", b"a"), (2, "t", b"b"), (2, "t", b"b")], "post_id long, topic string, value binary")
     path = os.path.join(scratch, "topic")
     assert sinks.publish_once(df, path, ["post_id"]) == 2
@@ -142,6 +144,7 @@ def test_batch_partition_rewrite_is_idempotent(spark, scratch):
 
 
 def test_bulk_index_lines_keep_nulls(spark):
+    # A made-up document for the test, with a null author.
     df = spark.createDataFrame([("idx", 7, None, "positive")], "index_name string, doc_id long, author string, sentiment string")
     line = sinks.bulk_index_lines(df, "index_name", F.col("doc_id"), ["author", "sentiment"]).first().value
     action, doc = line.split("\n")

@@ -9,7 +9,7 @@ from tests.scorers_by_hand import polarity, valence
 from tidings.operators import scoring, timelines
 from tidings.sources.tables import read_table
 
-# Hand-worked cases with a four-word lexicon, one booster and one negator.
+# Hand-worked cases with a four-word lexicon, one booster and one negator; texts made up for the test.
 VALENCE_CASES = [
     ("good game", 0.4588, 0.75, 0.25, 0.0),
     ("bad service", -0.4588, 0.0, 0.25, 0.75),
@@ -31,7 +31,7 @@ POLARITY_CASES = [
     ("just news", 0.0, "neutral"),
 ]
 
-# Odd texts: nothing, only spaces, emoticons, shouting, repeated punctuation, 'but' in capitals,
+# Odd texts, made up for the test: nothing, only spaces, emoticons, shouting, repeated punctuation, 'but' in capitals,
 # look-back past the start and a negator before a booster.
 ODD_TEXTS = [None, "", "   ", ":) :(", "GOOD GAME", "good!!!!!! ???", "BUT good", "not very good",
              "good, bad; awful.", "\tgood\nbad ", "very very very good", "ok!! ok?"]
