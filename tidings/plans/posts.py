@@ -176,3 +176,19 @@ def geo_sentiment_grid(spark: SparkSession, root: str) -> DataFrame:
                                 read_table(spark, root, "sentiment_modifiers"))
     return summaries.geo_grid(p, pol.select("post_id", "label"))
 
+
+
+def ingest_posts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Continuous form of ``land_posts``: stream the post topic into a day-partitioned posts table.
+
+    Runs until the topic is drained (restart with the same ``base`` to resume) and returns the posts
+    table as written; rejected messages are under ``<base>/output/quarantine``.
+    """
+    from tidings.sources.schemas import ENVELOPE
+    from tidings.sources.tables import stream_table
+    from tidings.streaming import jobs
+    from tidings.streaming.jobs import StreamDirs
+
+    dirs = StreamDirs.under(base or new_state_dir(spark, "ingest_posts"))
+    jobs.land_posts(stream_table(spark, root, "post_messages", ENVELOPE), dirs)
+    return spark.read.parquet(f"{dirs.output}/posts")
