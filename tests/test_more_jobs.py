@@ -12,7 +12,6 @@ from tests.test_reports import _time, _valid_posts
 from tests.test_scoring import _lookups
 from tidings.plans import live, posts, topics
 
-TAGS = re.compile(r"(?:^|[^\w])#(\w+)")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -13,7 +13,6 @@ from tests.scorers_by_hand import polarity, valence
 from tests.test_scoring import _lookups
 from tidings.plans import live, posts, timeline
 
-TAG = re.compile(r"(?<![^\W])#(\w+)")
 
 
 def _time(created_at):
