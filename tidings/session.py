@@ -22,10 +22,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tidings",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "tidings",
                   extra_conf: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the settings the jobs expect: UTC time and adaptive execution."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Build (or reuse) a session with the settings the jobs expect: UTC time and adaptive execution.
+
+    ``master=None`` leaves the master to ``spark-submit`` (a cluster run).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
