@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm.common import numbered, written
+from tidings.llm.common import identified, without_rows, written
 from tidings.llm.exact_copies import group_copies, with_content_digest
 from tidings.llm.mixing import mix_documents
 from tidings.llm.near_copies import fingerprint_column, group_near_copies
@@ -17,29 +17,26 @@ from tidings.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the word limits and the perplexity band of their language."""
-    return apply_quality_rules(docs).where("kept").select("doc.*")
-
-
-def keep_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Numbered documents without the rows in ``dropped``."""
-    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
+    rows = identified(docs, "quality")
+    judged = apply_quality_rules(rows.select("row", "doc.text", "doc.lang"), ["row"])
+    return without_rows(rows, judged.where(~F.col("kept")).select("doc.row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group with the same text, the one with the smallest id."""
-    rows = numbered(docs, "exact")
-    texts = rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.text").alias("text"))
-    digests = written(with_content_digest(texts).select("doc.row", "doc.doc_id", "digest").where("digest IS NOT NULL")
+    rows = identified(docs, "exact")
+    digests = written(with_content_digest(rows.select("row", "doc.doc_id", "doc.text"))
+                      .select("doc.row", "doc.doc_id", "digest").where("digest IS NOT NULL")
                       .withColumn("key", F.col("digest")), "digests")
-    return keep_rows(rows, group_copies(digests, "doc_id").where("first.row <> row"))
+    return without_rows(rows, group_copies(digests, "doc_id").where("first.row <> row"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    rows = numbered(docs, "near")
-    prints = written(rows.select("row", F.col("doc.doc_id").alias("doc_id"), F.col("doc.text").alias("text"))
+    rows = identified(docs, "near")
+    prints = written(rows.select("row", "doc.doc_id", "doc.text")
                      .select("row", "doc_id", fingerprint_column("text").alias("fingerprint")), "simhash")
-    return keep_rows(rows, group_near_copies(prints).where("first.row <> row"))
+    return without_rows(rows, group_near_copies(prints).where("first.row <> row"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

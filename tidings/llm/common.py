@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +46,21 @@ def one_space(text: str | Column = "text") -> Column:
     return F.regexp_replace(text_or_empty(text), SPACES, " ")
 
 
-def numbered(docs: DataFrame, job: str) -> DataFrame:
-    """The documents as one struct column ``doc`` beside a unique ``row``, written once so that ``row`` is stable.
+def identified(docs: DataFrame, job: str) -> DataFrame:
+    """The documents as one struct column ``doc`` beside ``row``, which tells rows apart.
 
-    Document ids may be null or repeated, and other columns may have any name.
+    Document ids may be null or repeated, and other columns may have any name. Rows of a file scan
+    are named by file and place, which costs nothing. Others are numbered and written once, so that
+    the numbers stay what they are.
     """
-    return written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), job)
+    doc = F.struct("*").alias("doc")
+    try:
+        return docs.select(doc, F.struct(F.xxhash64("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.row_index").alias("place")).alias("row"))
+    except AnalysisException:  # not a scan of files that know their rows' places
+        return written(docs.select(doc, F.monotonically_increasing_id().alias("row")), job)
+
+
+def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of ``rows`` (see :func:`identified`) but for those whose ``row`` is in ``dropped``."""
+    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidings.llm.common import SPACES, numbered, small, text_or_empty, word_count, written
+from tidings.llm.common import SPACES, identified, small, text_or_empty, word_count, written
 
 BLOCK_WORDS = 64
 SHARDS = 1024
@@ -134,12 +134,14 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", n
     blocks in order; a pass that takes all of them leaves the text as it is. ``n_chars``, where there
     is such a column, follows the text. Odd input is handled as in :func:`measure_mix`.
     """
-    whole = numbered(docs, "mix")
-    rows = written(whole.select("row", source_key(F.col("doc")[source]).alias("source_key"),
-                                F.col("doc")[source].alias("source"), word_count(F.col("doc")[text]).alias("size")), "sizes")
+    whole = identified(docs, "mix")
+    rows = written(whole.select(F.col("row").alias("document"), source_key(F.col("doc")[source]).alias("source_key"),
+                                F.col("doc")[source].alias("source"), word_count(F.col("doc")[text]).alias("size"),
+                                F.monotonically_increasing_id().alias("row")), "sizes")
     sources = written(source_targets(rows), "sources")
-    pieces = (taken_pieces(*plan_mix(rows, sources)).groupBy("row")
-              .agg(F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("pieces")))
+    pieces = (taken_pieces(*plan_mix(rows.drop("document"), sources)).groupBy("row")
+              .agg(F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("pieces"))
+              .join(rows.select("row", "document"), "row").select(F.col("document").alias("row"), "pieces"))
     turn = F.explode(F.sequence(F.lit(1), F.array_max("pieces.times"))).alias("turn")
     passes = pieces.where(F.array_max("pieces.times") > 0).select("row", "pieces", turn)
 
