@@ -30,6 +30,8 @@ TEMPLATES = {
                      "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
 LEAST_COSINE = 0.8
+# A notice is a line that speaks of a licence or permission, as every template does.
+NOTICE = r"(?i)licen[cs]e|permission|permitted"
 TERM = r"[a-z0-9]+"
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying)([-.].*)?$"
 
@@ -50,26 +52,10 @@ def template_vectors() -> tuple[list[tuple[str, dict[str, float]]], dict[str, fl
     return vectors, weights
 
 
-def anchor_terms(vectors: list[tuple[str, dict[str, float]]]) -> list[str]:
-    """Terms of which every line close to a template has at least one.
-
-    A line without them shares only the rest of the template's vector, whose length is below LEAST_COSINE.
-    """
-    anchors = set()
-    for _, vector in vectors:
-        rest = 1.0
-        for term in sorted(vector, key=lambda t: (-vector[t], t)):
-            if rest < LEAST_COSINE ** 2:
-                break
-            anchors.add(term)
-            rest -= vector[term] ** 2
-    return sorted(anchors)
-
-
 def match_notices(files: DataFrame) -> DataFrame:
     """The best licence of each file with a line close to a template: (row, licence, cosine).
 
-    ``files`` has ``row`` and ``notices``, the lines that may be close to one.
+    ``files`` has ``row`` and ``notices``, its lines that speak of a licence.
     """
     spark = files.sparkSession
     vectors, weights = template_vectors()
@@ -111,10 +97,8 @@ def scan_licences(files: DataFrame, path: str = "path", text: str = "text") -> D
     folder have a null licence. Repeated paths keep one row each, other columns are ignored, and an
     empty table gives no rows.
     """
-    anchors = "|".join(anchor_terms(template_vectors()[0]))
-    notice = rf"(?i)(?<![a-z0-9])(?:{anchors})(?![a-z0-9])"
     whole = text_or_empty(text)
-    lines = F.when(whole.rlike(notice), F.filter(F.split(whole, r"[\r\n]+"), lambda line: line.rlike(notice)))
+    lines = F.when(whole.rlike(NOTICE), F.filter(F.split(whole, r"[\r\n]+"), lambda line: line.rlike(NOTICE)))
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     rows = written(files.select(
         F.col(path).alias("path"), F.monotonically_increasing_id().alias("row"), lines.alias("notices"),
