@@ -14,6 +14,7 @@ WORD_PATTERN = r"([\p{L}\p{N}_]+)"
 TERM_PATTERN = r"([\p{L}\p{N}_]{2,})"
 # White space as Python's str.split() sees it: Unicode White_Space plus the four ASCII separators.
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
+OUTER_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 # ASCII punctuation, the characters stripped from the ends of a scoring token.
 PUNCTUATION_CLASS = r"""[!"#$%&'()*+,\-./:;<=>?@\[\\\]^_`{|}~]"""
 # Post time as the posting API sends it, e.g. 'Sun Mar 01 15:54:44 +0000 2026'.
@@ -91,4 +92,4 @@ def parse_post_time(created_at: Column) -> Column:
 
 def account_key(account: Column) -> Column:
     """Account handle for matching: trimmed, without a leading '@', lower-cased."""
-    return F.lower(F.regexp_replace(F.trim(account), r"^@", ""))
+    return F.lower(F.regexp_replace(F.regexp_replace(account, OUTER_WHITESPACE, ""), r"^@", ""))

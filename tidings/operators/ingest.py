@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tidings.functions.text import decode_utf8, parse_post_time, strip_non_ascii
-from tidings.sources.schemas import CORRUPT_FIELD, POST_JSON
+from tidings.sources.schemas import POST_JSON
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 INVALID_UTF8, MALFORMED_JSON, NO_TEXT = "invalid_utf8", "malformed_json", "no_text"
@@ -51,19 +52,37 @@ def text_contents(messages: DataFrame, dedupe: bool = True) -> DataFrame:
             .drop("value"))
 
 
+def _typed_post(raw: Column) -> Column:
+    """The fields of a post in their declared types; one that is sent in another form is null."""
+    text_type = F.schema_of_variant(raw["text"])
+    return F.struct(
+        F.try_variant_get(raw["id"], "$", "bigint").alias("id"),
+        F.try_variant_get(raw["created_at"], "$", "string").alias("created_at"),
+        F.when(text_type == "STRING", F.try_variant_get(raw["text"], "$", "string")).alias("text"),
+        F.try_variant_get(raw["lang"], "$", "string").alias("lang"),
+        F.try_variant_get(raw["user"], "$.screen_name", "string").alias("author"),
+        F.try_variant_get(raw["user"], "$.id", "bigint").alias("user_id"),
+        F.try_variant_get(raw["coordinates"], "$.coordinates[0]", "double").alias("lon"),
+        F.try_variant_get(raw["coordinates"], "$.coordinates[1]", "double").alias("lat"))
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add ``json_text`` (decoded bytes), ``post`` (parsed fields) and ``reason`` (null for a valid post).
+    """Add ``json_text`` (decoded bytes), ``post`` (typed fields) and ``reason`` (null for a valid post).
 
-    A valid post is valid UTF-8 holding one JSON object whose ``text`` is a non-null string.
+    A valid post is valid UTF-8 holding one JSON object whose ``text`` is a non-null string; the type
+    of its other fields does not matter. The text is parsed as the only element of an array, so that
+    anything after the object counts as malformed.
     """
     decoded = decode_utf8(F.col("value"))
-    post = F.from_json(decoded, POST_JSON, {"columnNameOfCorruptRecord": CORRUPT_FIELD, "mode": "PERMISSIVE"})
-    parsed = with_computed(messages, json_text=decoded, post=post)
-    malformed = F.col("post").isNull() | F.col(f"post.{CORRUPT_FIELD}").isNotNull()
+    objects = F.from_json(F.concat(F.lit("["), decoded, F.lit("]")), ArrayType(POST_JSON),
+                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = with_computed(messages, json_text=decoded, objects=objects)
+    only = F.get("objects", F.lit(0))
+    typed = parsed.withColumn("post", F.when((F.size("objects") == 1) & only.isNotNull(), _typed_post(only)))
     reason = (F.when(F.col("json_text").isNull(), F.lit(INVALID_UTF8))
-              .when(malformed, F.lit(MALFORMED_JSON))
+              .when(F.col("post").isNull(), F.lit(MALFORMED_JSON))
               .when(F.col("post.text").isNull(), F.lit(NO_TEXT)))
-    return parsed.withColumn("reason", reason)
+    return typed.drop("objects").withColumn("reason", reason)
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -74,18 +93,9 @@ def quarantine(messages: DataFrame) -> DataFrame:
 
 
 def _post_columns() -> list[Column]:
-    coords = F.col("post.coordinates.coordinates")
-    return [
-        F.col("post.id").alias("post_id"),
-        F.col("post.created_at").alias("created_at"),
-        parse_post_time(F.col("post.created_at")).alias("ts"),
-        F.col("post.user.screen_name").alias("author"),
-        F.col("post.user.id").alias("user_id"),
-        F.col("post.lang").alias("lang"),
-        F.col("post.text").alias("text"),
-        F.try_element_at(coords, F.lit(1)).alias("lon"),
-        F.try_element_at(coords, F.lit(2)).alias("lat"),
-    ]
+    return [F.col("post.id").alias("post_id"), F.col("post.created_at").alias("created_at"),
+            parse_post_time(F.col("post.created_at")).alias("ts"),
+            *[F.col(f"post.{name}").alias(name) for name in ("author", "user_id", "lang", "text", "lon", "lat")]]
 
 
 def valid_post_messages(messages: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def top_hashtags(posts: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "tag", F.col("posts").cast("bigint"))
 
 
-def hashtag_reach(posts: DataFrame, rsd: float = 0.02) -> DataFrame:
+def hashtag_reach(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct authors per tag and UTC day (HyperLogLog++, relative error ``rsd``)."""
     rows = posts.where(F.col("ts").isNotNull() & F.col("author").isNotNull()).select("post_id", "text", "author", "ts")
     return (post_tags(rows).groupBy("tag", F.to_date("ts").alias("day"))

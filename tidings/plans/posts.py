@@ -149,7 +149,7 @@ def hashtag_sentiment_index(spark: SparkSession, root: str, out_dir: str | None
     out_dir = out_dir or new_state_dir(spark, "hashtag_sentiment_index")
     docs = hashtag_documents(spark, root)
     docs.write.mode("overwrite").partitionBy("index_name").parquet(f"{out_dir}/documents")
-    written = spark.read.parquet(f"{out_dir}/documents")
+    written = spark.read.schema(docs.schema).parquet(f"{out_dir}/documents")
     sinks.write_bulk_index(written, f"{out_dir}/bulk", "index_name", F.col("doc_id"),
                            ["author", "date", "message", "sentiment"])
     return written.select("index_name", "doc_id", "author", "date", "message", "sentiment")

@@ -13,24 +13,9 @@ ENVELOPE = T.StructType([
     T.StructField("timestampType", T.IntegerType()),
 ])
 
-CORRUPT_FIELD = "_corrupt_record"
-
-# The fields of a raw post that the jobs read; every other field of the JSON is ignored.
-POST_JSON = T.StructType([
-    T.StructField("created_at", T.StringType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("lang", T.StringType()),
-    T.StructField("user", T.StructType([
-        T.StructField("id", T.LongType()),
-        T.StructField("screen_name", T.StringType()),
-    ])),
-    T.StructField("coordinates", T.StructType([
-        T.StructField("type", T.StringType()),
-        T.StructField("coordinates", T.ArrayType(T.DoubleType())),
-    ])),
-    T.StructField(CORRUPT_FIELD, T.StringType()),
-])
+# The fields of a raw post that the jobs read, of whatever type they are sent with; every other field is ignored.
+POST_JSON = T.StructType([T.StructField(name, T.VariantType()) for name in
+                          ("created_at", "id", "text", "lang", "user", "coordinates")])
 
 TIMELINE = T.StructType([
     T.StructField("account", T.StringType()),

@@ -77,7 +77,7 @@ def publish_once(df: DataFrame, path: str, key_cols: list[str]) -> int:
         fresh = fresh.join(existing.select(*key_cols), key_cols, "left_anti")
     fresh = fresh.persist()
     n = fresh.count()
-    if n:
+    if n or existing is None:  # a topic without messages still has its folder and columns
         fresh.write.mode("append").parquet(path)
     fresh.unpersist()
     return n

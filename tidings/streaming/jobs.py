@@ -106,6 +106,7 @@ def label_counts(messages: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     stream = contents(dedupe(messages))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # scored and joined back
         scores = scoring.valence_scores(batch.select(F.struct("topic", "partition", "offset").alias("mid"), "content"),
                                         lexicon, modifiers, id_col="mid", text_col="content")
         labelled = batch.select(F.struct("topic", "partition", "offset").alias("mid"), "timestamp").join(scores, "mid")
@@ -113,6 +114,7 @@ def label_counts(messages: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
                   .agg(*[F.count_if(sentiment_label(F.col("compound")) == lab).cast("bigint").alias(lab)
                          for lab in ("positive", "negative", "neutral")]))
         sinks.write_batch_partition(counts, dirs.output, batch_id)
+        batch.unpersist()
 
     run(stream.writeStream.foreachBatch(write), dirs.checkpoint, until_drained, seconds)
 
@@ -142,6 +144,7 @@ def live_enrich(messages: DataFrame, lexicon: DataFrame, modifiers: DataFrame, d
     stream = contents(dedupe(messages))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # scored and joined back
         docs = enrich(batch, lexicon, modifiers, keyword, tag).persist()
         try:
             sinks.write_batch_partition(docs, f"{dirs.output}/documents", batch_id)
@@ -153,6 +156,7 @@ def live_enrich(messages: DataFrame, lexicon: DataFrame, modifiers: DataFrame, d
                 topic_map(docs, batch_id)
         finally:
             docs.unpersist()
+            batch.unpersist()
 
     run(stream.writeStream.foreachBatch(write), dirs.checkpoint, until_drained, seconds)
 
@@ -170,8 +174,9 @@ def watermarked_trend(messages: DataFrame, wordlist: DataFrame, dirs: StreamDirs
         dirs.checkpoint, until_drained, seconds)
 
 
-def read_output(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
-    return spark.read.parquet(dirs.output)
+def read_output(spark: SparkSession, dirs: StreamDirs, schema: str | None = None) -> DataFrame:
+    """The rows a job has written; jobs that may write none need their ``schema``."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(dirs.output)
 
 
 def land_posts(messages: DataFrame, dirs: StreamDirs, until_drained: bool = True,
