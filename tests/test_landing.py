@@ -18,16 +18,16 @@ def test_landing_stream_equals_table(spark, data_dir, scratch):
     os.makedirs(inbox)
     n = table.num_rows
     cuts = [0, n // 3, 2 * n // 3, n]
-    for i in range(3):
-        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), os.path.join(inbox, f"part-{i}.parquet"))
+    for i in reversed(range(3)):  # the earliest messages come in a later batch
+        pq.write_table(table.slice(cuts[i], cuts[i + 1] - cuts[i]), os.path.join(inbox, f"part-{2 - i}.parquet"))
     # The last file repeats the first rows, as a producer retry would.
     pq.write_table(table.slice(0, min(50, n)), os.path.join(inbox, "part-3.parquet"))
     dirs = StreamDirs.under(os.path.join(scratch, "state"))
     jobs.land_posts(stream_folder(spark, inbox, max_files_per_trigger=2), dirs)
     jobs.land_posts(stream_folder(spark, inbox, max_files_per_trigger=2), dirs)  # restart: nothing new
-    landed = spark.read.parquet(f"{dirs.output}/posts")
+    landed = jobs.landed_posts(spark, dirs)
     assert landed.count() == landed.select("post_id").distinct().count()
-    want = ingest.land_posts(read_table(spark, root, "post_messages")).drop("arrived_at")
+    want = ingest.land_posts(read_table(spark, root, "post_messages"))
     got = landed.select(*want.columns)
     assert_same_rows(got.toPandas(), want.toPandas())
     rejects = spark.read.parquet(f"{dirs.output}/quarantine").drop("batch_id").dropDuplicates(

@@ -23,9 +23,11 @@ def test_exact_median_matches_statistics(spark):
     rows.append((4, 2.5))
     rows.append((4, 2.5))
     rows.append((5, None))
+    # Many equal values on one side of the middle, and an outlier far away.
+    rows += [(6, 1.0)] * 2400 + [(6, rng.uniform(2, 3)) for _ in range(2600)] + [(6, 1e15)]
     df = spark.createDataFrame(rows, "g int, v double")
-    got = {r.g: r.v for r in clusters.exact_median(df, "g", "v", buckets=16).collect()}
-    for g in range(5):
+    got = {r.g: r.v for r in clusters.exact_median(df, "g", "v", accuracy=100).collect()}
+    for g in (0, 1, 2, 3, 4, 6):
         want = statistics.median([v for gg, v in rows if gg == g and v is not None])
         assert got[g] == pytest.approx(want), g
     assert 5 not in got

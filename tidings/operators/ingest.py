@@ -108,18 +108,30 @@ def valid_post_messages(messages: DataFrame) -> DataFrame:
 POST_FIELDS = ["created_at", "ts", "author", "user_id", "lang", "text", "lon", "lat"]
 
 
+def first_messages(posts: DataFrame) -> DataFrame:
+    """One row per post id with the fields of its first message by ``position`` and the earliest ``arrived_at``.
+
+    Results of several inputs can be put together and reduced again by the same function.
+    """
+    return (posts.groupBy("post_id")
+            .agg(F.min_by(F.struct(*POST_FIELDS), "position").alias("p"), F.min("arrived_at").alias("arrived_at"),
+                 F.min("position").alias("position"))
+            .select("post_id", *[F.col(f"p.{c}").alias(c) for c in POST_FIELDS], "arrived_at", "position"))
+
+
+def positioned_posts(messages: DataFrame) -> DataFrame:
+    """The posts table with the ``position`` (timestamp, topic, partition, offset) of each post's first message."""
+    return first_messages(valid_post_messages(messages).withColumns({
+        "arrived_at": F.col("timestamp"), "position": F.struct("timestamp", "topic", "partition", "offset")}))
+
+
 def land_posts(messages: DataFrame) -> DataFrame:
     """The posts table: one row per post id over all topics, retries and redeliveries.
 
     Fields come from the post's first message by (timestamp, topic, partition, offset), so the
     choice is deterministic; ``arrived_at`` is the earliest envelope timestamp of its messages.
     """
-    rows = valid_post_messages(messages)
-    position = F.struct("timestamp", "topic", "partition", "offset")
-    fields = F.struct(*POST_FIELDS)
-    return (rows.groupBy("post_id")
-            .agg(F.min_by(fields, position).alias("p"), F.min("timestamp").alias("arrived_at"))
-            .select("post_id", *[F.col(f"p.{c}").alias(c) for c in POST_FIELDS], "arrived_at"))
+    return positioned_posts(messages).drop("position")
 
 
 def topic_posts(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:

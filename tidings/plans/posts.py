@@ -182,7 +182,7 @@ def ingest_posts(spark: SparkSession, root: str, base: str | None = None) -> Dat
     """Continuous form of ``land_posts``: stream the post topic into a day-partitioned posts table.
 
     Runs until the topic is drained (restart with the same ``base`` to resume) and returns the posts
-    table as written; rejected messages are under ``<base>/output/quarantine``.
+    table, merged by post id; rejected messages are under ``<base>/output/quarantine``.
     """
     from tidings.sources.schemas import ENVELOPE
     from tidings.sources.tables import stream_table
@@ -191,4 +191,4 @@ def ingest_posts(spark: SparkSession, root: str, base: str | None = None) -> Dat
 
     dirs = StreamDirs.under(base or new_state_dir(spark, "ingest_posts"))
     jobs.land_posts(stream_table(spark, root, "post_messages", ENVELOPE), dirs)
-    return spark.read.parquet(f"{dirs.output}/posts")
+    return jobs.landed_posts(spark, dirs)

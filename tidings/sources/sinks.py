@@ -49,11 +49,12 @@ def write_bulk_index(df: DataFrame, path: str, index_col: str, id_col: Column, d
      .write.mode("overwrite").partitionBy(index_col).text(path))
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>``, replacing that partition only."""
+def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                          within: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>`` (inside partitions by ``within``), replacing only those."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").format(fmt).save(path))
+     .partitionBy(*(within or []), "batch_id").format(fmt).save(path))
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:

@@ -22,6 +22,7 @@ from tidings.functions.labels import LIVE_INDEX, sentiment_label
 from tidings.functions.text import decode_utf8, strip_non_ascii
 from tidings.operators import ingest, scoring, wordcount
 from tidings.sources import sinks
+from tidings.sources.schemas import ENVELOPE
 from tidings.streaming.runner import run
 
 
@@ -185,34 +186,23 @@ def land_posts(messages: DataFrame, dirs: StreamDirs, until_drained: bool = True
 
     Each micro-batch: messages that are not valid posts go to ``<output>/quarantine`` under the
     batch id (so ingestion carries on past them); valid posts are reduced to one row per post id and
-    merged into ``<output>/posts``, partitioned by the UTC day of ``ts``. The merge appends only post
-    ids the table does not hold yet, looking only at the partitions of the days in the batch (a post's
-    day never changes), so a retried or repeated batch adds nothing. The checkpoint makes a restart
-    resume after the last committed batch. A post already landed keeps the ``arrived_at`` of the
-    batch that landed it.
+    written to ``<output>/posts`` under the UTC day of ``ts`` and the batch id. A retried batch
+    replaces its own rows, and the checkpoint makes a restart resume after the last committed batch.
+    Posts that several batches carry are merged by :func:`landed_posts`, so no batch reads the table.
     """
-    spark = messages.sparkSession
-    posts_path, rejects_path = f"{dirs.output}/posts", f"{dirs.output}/quarantine"
-
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            rejects = (ingest.parse_messages(ingest.distinct_messages(batch))
-                       .where(F.col("reason").isNotNull())
-                       .select("topic", "partition", "offset", "reason", "value"))
-            sinks.write_batch_partition(rejects, rejects_path, batch_id)
-            fresh = ingest.land_posts(batch).withColumn("day", F.to_date("ts")).persist()
-            days = [r.day for r in fresh.select("day").distinct().collect()]  # the few days of one batch
-            existing = sinks.read_if_exists(spark, posts_path)
-            if existing is not None:
-                held = existing.where(F.col("day").isin(*[d for d in days if d is not None])
-                                      | (F.col("day").isNull() if None in days else F.lit(False)))
-                fresh_new = fresh.join(held.select("post_id"), "post_id", "left_anti")
-            else:
-                fresh_new = fresh
-            fresh_new.write.mode("append").partitionBy("day").parquet(posts_path)
-            fresh.unpersist()
+            sinks.write_batch_partition(ingest.quarantine(batch), f"{dirs.output}/quarantine", batch_id)
+            sinks.write_batch_partition(ingest.positioned_posts(batch).withColumn("day", F.to_date("ts")),
+                                        f"{dirs.output}/posts", batch_id, within=["day"])
         finally:
             batch.unpersist()
 
     run(messages.writeStream.foreachBatch(write), dirs.checkpoint, until_drained, seconds)
+
+
+def landed_posts(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
+    """The posts that :func:`land_posts` has written, one row per post id over all batches."""
+    schema = ingest.positioned_posts(spark.createDataFrame([], ENVELOPE)).schema
+    return ingest.first_messages(spark.read.schema(schema).parquet(f"{dirs.output}/posts")).drop("position")
