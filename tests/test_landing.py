@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from tests.helpers import assert_same_rows
 from tidings.operators import ingest
+from tidings.plans import posts
 from tidings.sources.tables import read_table, stream_folder
 from tidings.streaming import jobs
 from tidings.streaming.jobs import StreamDirs
@@ -33,3 +34,11 @@ def test_landing_stream_equals_table(spark, data_dir, scratch):
     rejects = spark.read.parquet(f"{dirs.output}/quarantine").drop("batch_id").dropDuplicates(
         ["topic", "partition", "offset"])
     assert_same_rows(rejects.toPandas(), ingest.quarantine(read_table(spark, root, "post_messages")).toPandas())
+
+
+def test_landing_an_empty_topic_gives_no_posts(spark, data_dir, scratch):
+    table = pq.read_table(os.path.join(data_dir, "odd", "post_messages.parquet"))
+    pq.write_table(table.slice(0, 0), os.path.join(scratch, "post_messages.parquet"))
+    landed = posts.ingest_posts(spark, scratch, os.path.join(scratch, "state"))
+    assert landed.columns == ["post_id", *ingest.POST_FIELDS, "arrived_at"]
+    assert landed.count() == 0
