@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from tidings.functions.text import decode_utf8, parse_post_time, strip_non_ascii
-from tidings.sources.schemas import POST_JSON
+from tidings.sources.schemas import DELETE_JSON, POST_JSON
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
-INVALID_UTF8, MALFORMED_JSON, NO_TEXT = "invalid_utf8", "malformed_json", "no_text"
+INVALID_UTF8, MALFORMED_JSON, NO_TEXT, NO_ID = "invalid_utf8", "malformed_json", "no_text", "no_id"
+# Parser options that hold JSON to its standard.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What a field may be sent as to count as one of these types.
+SENT_AS = {"string": "^STRING$", "bigint": "^BIGINT$", "double": "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$"}
 
 
 def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
@@ -52,31 +56,41 @@ def text_contents(messages: DataFrame, dedupe: bool = True) -> DataFrame:
             .drop("value"))
 
 
+def _field(value: Column, path: str, kind: str) -> Column:
+    """A part of a JSON value in its declared type; null when it is sent as another type."""
+    part = F.try_variant_get(value, path, "variant")
+    return F.when(F.schema_of_variant(part).rlike(SENT_AS[kind]), F.try_variant_get(part, "$", kind))
+
+
 def _typed_post(raw: Column) -> Column:
-    """The fields of a post in their declared types; one that is sent in another form is null."""
-    text_type = F.schema_of_variant(raw["text"])
+    """The fields of a post in their declared types."""
     return F.struct(
-        F.try_variant_get(raw["id"], "$", "bigint").alias("id"),
-        F.try_variant_get(raw["created_at"], "$", "string").alias("created_at"),
-        F.when(text_type == "STRING", F.try_variant_get(raw["text"], "$", "string")).alias("text"),
-        F.try_variant_get(raw["lang"], "$", "string").alias("lang"),
-        F.try_variant_get(raw["user"], "$.screen_name", "string").alias("author"),
-        F.try_variant_get(raw["user"], "$.id", "bigint").alias("user_id"),
-        F.try_variant_get(raw["coordinates"], "$.coordinates[0]", "double").alias("lon"),
-        F.try_variant_get(raw["coordinates"], "$.coordinates[1]", "double").alias("lat"))
+        _field(raw["id"], "$", "bigint").alias("id"),
+        _field(raw["created_at"], "$", "string").alias("created_at"),
+        _field(raw["text"], "$", "string").alias("text"),
+        _field(raw["lang"], "$", "string").alias("lang"),
+        _field(raw["user"], "$.screen_name", "string").alias("author"),
+        _field(raw["user"], "$.id", "bigint").alias("user_id"),
+        _field(raw["coordinates"], "$.coordinates[0]", "double").alias("lon"),
+        _field(raw["coordinates"], "$.coordinates[1]", "double").alias("lat"))
+
+
+def _json_objects(text: Column, schema: StructType) -> Column:
+    """The JSON objects of a text as an array: one element for a text that is a single object.
+
+    The text is parsed as the inside of an array, so anything after the object shows.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT_JSON)
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add ``json_text`` (decoded bytes), ``post`` (typed fields) and ``reason`` (null for a valid post).
 
     A valid post is valid UTF-8 holding one JSON object whose ``text`` is a non-null string; the type
-    of its other fields does not matter. The text is parsed as the only element of an array, so that
-    anything after the object counts as malformed.
+    of its other fields does not matter.
     """
     decoded = decode_utf8(F.col("value"))
-    objects = F.from_json(F.concat(F.lit("["), decoded, F.lit("]")), ArrayType(POST_JSON),
-                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    parsed = with_computed(messages, json_text=decoded, objects=objects)
+    parsed = with_computed(messages, json_text=decoded, objects=_json_objects(decoded, POST_JSON))
     only = F.get("objects", F.lit(0))
     typed = parsed.withColumn("post", F.when((F.size("objects") == 1) & only.isNotNull(), _typed_post(only)))
     reason = (F.when(F.col("json_text").isNull(), F.lit(INVALID_UTF8))
@@ -92,6 +106,24 @@ def quarantine(messages: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "reason", "value"))
 
 
+def rejects(messages: DataFrame) -> DataFrame:
+    """Every distinct message that gives no row of the posts table: :func:`quarantine` and posts without an id."""
+    reason = F.coalesce("reason", F.when(F.col("post.id").isNull(), F.lit(NO_ID)))
+    return (parse_messages(distinct_messages(messages)).withColumn("reason", reason)
+            .where(F.col("reason").isNotNull())
+            .select("topic", "partition", "offset", "reason", "value"))
+
+
+def delete_notices(messages: DataFrame) -> DataFrame:
+    """Posts that their authors deleted, with the time of the first notice: ``post_id, deleted_at``."""
+    objects = _json_objects(decode_utf8(F.col("value")), DELETE_JSON)
+    named = _field(F.get("objects", F.lit(0))["delete"], "$.status.id", "bigint")
+    return (with_computed(messages.select("timestamp", "value"), objects=objects)
+            .where(F.size("objects") == 1)
+            .select(named.alias("post_id"), "timestamp").where(F.col("post_id").isNotNull())
+            .groupBy("post_id").agg(F.min("timestamp").alias("deleted_at")))
+
+
 def _post_columns() -> list[Column]:
     return [F.col("post.id").alias("post_id"), F.col("post.created_at").alias("created_at"),
             parse_post_time(F.col("post.created_at")).alias("ts"),

@@ -30,14 +30,17 @@ def upsert_timeline(fetches: DataFrame) -> DataFrame:
 
 
 def merge_timeline(current: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Merge new fetches into a table produced by :func:`upsert_timeline_state`.
+    """Merge new fetches into a table produced by :func:`upsert_timeline_state`."""
+    return merge_states(current.unionByName(upsert_timeline_state(fetches)))
 
-    The stored state keeps the set of fetch times of each post, so a repeated fetch is a no-op.
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One row per post from any number of tables produced by :func:`upsert_timeline_state`.
+
+    The state keeps the set of fetch times of each post, so a repeated fetch is a no-op.
     """
-    new_state = upsert_timeline_state(fetches)
-    both = current.unionByName(new_state)
     latest = F.max_by(F.struct(*CURRENT_FIELDS), F.col("last_fetched_at"))
-    return (both.groupBy("id")
+    return (states.groupBy("id")
             .agg(latest.alias("cur"),
                  F.array_distinct(F.flatten(F.collect_list("fetch_times"))).alias("fetch_times"))
             .select("id", *[F.col(f"cur.{c}").alias(c) for c in CURRENT_FIELDS],

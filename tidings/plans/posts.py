@@ -122,12 +122,21 @@ def cluster_map(spark: SparkSession, root: str) -> DataFrame:
 
 # --- search index of hashtag topics -------------------------------------------------------------
 
+def tracked_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Topic and index name of each tracked hashtag."""
+    tracked = read_table(spark, root, "tracked_hashtags")
+    return broadcast_if_small(tracked.select(topic_name(F.col("hashtag")).alias("topic"),
+                                             index_name(F.col("hashtag")).alias("index_name")))
+
+
+def tracked_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages on the topics of tracked hashtags."""
+    return messages(spark, root).join(tracked_topics(spark, root), "topic", "left_semi")
+
+
 def hashtag_documents(spark: SparkSession, root: str) -> DataFrame:
     """Index documents of every tracked hashtag's topic: one per (index, post id), labelled by polarity."""
-    tracked = read_table(spark, root, "tracked_hashtags")
-    topics = broadcast_if_small(tracked.select(topic_name(F.col("hashtag")).alias("topic"),
-                                               index_name(F.col("hashtag")).alias("index_name")))
-    rows = ingest.valid_post_messages(messages(spark, root)).join(topics, "topic")
+    rows = ingest.valid_post_messages(tracked_messages(spark, root)).join(tracked_topics(spark, root), "topic")
     position = F.struct("timestamp", "topic", "partition", "offset")
     docs = (rows.groupBy("index_name", "post_id")
             .agg(F.min_by(F.struct("author", "created_at", "text"), position).alias("p"))
@@ -144,9 +153,11 @@ def hashtag_sentiment_index(spark: SparkSession, root: str, out_dir: str | None
     """Build and export the per-hashtag search documents; returns the documents as written.
 
     Writes a Parquet copy of the documents and bulk-load files partitioned by index name whose
-    ``_id`` is the post id, so loading them again adds no duplicates.
+    ``_id`` is the post id, so loading them again adds no duplicates. Messages that are not valid posts
+    go to ``<out_dir>/quarantine``.
     """
     out_dir = out_dir or new_state_dir(spark, "hashtag_sentiment_index")
+    ingest.quarantine(tracked_messages(spark, root)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     docs = hashtag_documents(spark, root)
     docs.write.mode("overwrite").partitionBy("index_name").parquet(f"{out_dir}/documents")
     written = spark.read.schema(docs.schema).parquet(f"{out_dir}/documents")
@@ -155,6 +166,27 @@ def hashtag_sentiment_index(spark: SparkSession, root: str, out_dir: str | None
     return written.select("index_name", "doc_id", "author", "date", "message", "sentiment")
 
 
+def purge_deleted_posts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Honour delete notices: the documents to remove from the search indexes, with the time of the notice.
+
+    Writes the posts table without the deleted posts to ``<out_dir>/posts``, by day, and delete actions
+    for each index to ``<out_dir>/bulk``. A notice holds for copies of the post that arrive later too.
+    """
+    out_dir = out_dir or new_state_dir(spark, "purge_deleted_posts")
+    notices = ingest.delete_notices(messages(spark, root))
+    notices.write.mode("overwrite").parquet(f"{out_dir}/notices")
+    notices = spark.read.schema(notices.schema).parquet(f"{out_dir}/notices")
+    (posts(spark, root).join(notices, "post_id", "left_anti").withColumn("day", F.to_date("ts"))
+     .write.mode("overwrite").partitionBy("day").parquet(f"{out_dir}/posts"))
+    removed = (ingest.valid_post_messages(tracked_messages(spark, root)).select("topic", "post_id")
+               .join(notices, "post_id").join(tracked_topics(spark, root), "topic")
+               .groupBy("index_name", F.col("post_id").alias("doc_id")).agg(F.min("deleted_at").alias("deleted_at")))
+    removed.write.mode("overwrite").parquet(f"{out_dir}/removed")
+    removed = spark.read.schema(removed.schema).parquet(f"{out_dir}/removed")
+    sinks.write_bulk_deletes(removed, f"{out_dir}/bulk", "index_name", F.col("doc_id"))
+    return removed
+
+
 def hashtag_sentiment_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Documents per index and posting hour, by sentiment."""
     docs = hashtag_documents(spark, root).withColumn("ts", parse_post_time(F.col("date"))).where(F.col("ts").isNotNull())

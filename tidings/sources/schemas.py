@@ -16,6 +16,8 @@ ENVELOPE = T.StructType([
 # The fields of a raw post that the jobs read, of whatever type they are sent with; every other field is ignored.
 POST_JSON = T.StructType([T.StructField(name, T.VariantType()) for name in
                           ("created_at", "id", "text", "lang", "user", "coordinates")])
+# A notice that a post was deleted.
+DELETE_JSON = T.StructType([T.StructField("delete", T.VariantType())])
 
 TIMELINE = T.StructType([
     T.StructField("account", T.StringType()),

@@ -49,6 +49,13 @@ def write_bulk_index(df: DataFrame, path: str, index_col: str, id_col: Column, d
      .write.mode("overwrite").partitionBy(index_col).text(path))
 
 
+def write_bulk_deletes(df: DataFrame, path: str, index_col: str, id_col: Column) -> None:
+    """Bulk-load files that delete documents, partitioned by index name. Loading them again changes nothing."""
+    action = F.to_json(F.struct(F.struct(F.col(index_col).alias("_index"), id_col.cast("string").alias("_id"))
+                                .alias("delete")))
+    df.select(index_col, action.alias("value")).write.mode("overwrite").partitionBy(index_col).text(path)
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                           within: list[str] | None = None) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>`` (inside partitions by ``within``), replacing only those."""

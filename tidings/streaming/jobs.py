@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tidings.functions.labels import LIVE_INDEX, sentiment_label
 from tidings.functions.text import decode_utf8, strip_non_ascii
-from tidings.operators import ingest, scoring, wordcount
+from tidings.operators import ingest, scoring, timelines, wordcount
 from tidings.sources import sinks
-from tidings.sources.schemas import ENVELOPE
+from tidings.sources.schemas import ENVELOPE, TIMELINE
 from tidings.streaming.runner import run
 
 
@@ -184,8 +184,8 @@ def land_posts(messages: DataFrame, dirs: StreamDirs, until_drained: bool = True
                seconds: float | None = None) -> None:
     """Continuous ingestion of raw post messages.
 
-    Each micro-batch: messages that are not valid posts go to ``<output>/quarantine`` under the
-    batch id (so ingestion carries on past them); valid posts are reduced to one row per post id and
+    Each micro-batch: messages that are not valid posts, or have no id, go to ``<output>/quarantine``
+    under the batch id (so ingestion carries on past them); the other posts are reduced to one row per post id and
     written to ``<output>/posts`` under the UTC day of ``ts`` and the batch id. A retried batch
     replaces its own rows, and the checkpoint makes a restart resume after the last committed batch.
     Posts that several batches carry are merged by :func:`landed_posts`, so no batch reads the table.
@@ -193,7 +193,7 @@ def land_posts(messages: DataFrame, dirs: StreamDirs, until_drained: bool = True
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            sinks.write_batch_partition(ingest.quarantine(batch), f"{dirs.output}/quarantine", batch_id)
+            sinks.write_batch_partition(ingest.rejects(batch), f"{dirs.output}/quarantine", batch_id)
             sinks.write_batch_partition(ingest.positioned_posts(batch).withColumn("day", F.to_date("ts")),
                                         f"{dirs.output}/posts", batch_id, within=["day"])
         finally:
@@ -206,3 +206,34 @@ def landed_posts(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
     """The posts that :func:`land_posts` has written, one row per post id over all batches."""
     schema = ingest.positioned_posts(spark.createDataFrame([], ENVELOPE)).schema
     return ingest.first_messages(spark.read.schema(schema).parquet(f"{dirs.output}/posts")).drop("position")
+
+
+def land_fetches(fetches: DataFrame, dirs: StreamDirs, until_drained: bool = True, seconds: float | None = None) -> None:
+    """Continuous merging of timeline fetches: each micro-batch adds one row per post to the stored table.
+
+    A retried batch replaces its own rows; :func:`landed_timeline` merges the rows of a post.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch_partition(timelines.upsert_timeline_state(batch), dirs.output, batch_id)
+
+    run(fetches.writeStream.foreachBatch(write), dirs.checkpoint, until_drained, seconds)
+
+
+def landed_timeline(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
+    """The current row of each post that :func:`land_fetches` has stored."""
+    schema = timelines.upsert_timeline_state(spark.createDataFrame([], TIMELINE)).schema
+    return timelines.merge_states(spark.read.schema(schema).parquet(dirs.output)).drop("fetch_times")
+
+
+def land_texts(messages: DataFrame, dirs: StreamDirs, width_seconds: int) -> None:
+    """Store the text of each message with ``batch_start``, the start of its time slice.
+
+    The slice follows from the message's own timestamp, so a late message joins the slice it belongs to.
+    """
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / width_seconds) * width_seconds)
+    texts = contents(dedupe(messages)).select("topic", "partition", "offset", start.alias("batch_start"), "content")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch_partition(batch, dirs.output, batch_id)
+
+    run(texts.writeStream.foreachBatch(write), dirs.checkpoint)
