@@ -203,7 +203,7 @@ def author_sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def geo_sentiment_grid(spark: SparkSession, root: str) -> DataFrame:
     """Located posts per 10-degree cell, by polarity label."""
-    p = posts(spark, root)
+    p = posts(spark, root).where("lon IS NOT NULL AND lat IS NOT NULL")  # others need no score
     pol = scoring.mean_polarity(p.select("post_id", "text"), read_table(spark, root, "polarity_lexicon"),
                                 read_table(spark, root, "sentiment_modifiers"))
     return summaries.geo_grid(p, pol.select("post_id", "label"))
