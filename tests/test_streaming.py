@@ -1,6 +1,7 @@
 """Streaming jobs give the batch answer however the input is cut into files and batches, across restarts."""
 
 import os
+from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tidings.operators import ingest, wordcount
+from tidings.plans import live
 from tidings.sources.tables import read_table, stream_folder
 from tidings.streaming import jobs
 from tidings.streaming.jobs import StreamDirs
@@ -103,3 +105,17 @@ def test_live_enrich_matches_batch_enrichment(spark, data_dir, scratch):
     assert sum(n for _, n in seen) == len(batch)
     lines = spark.read.text(f"{dirs.output}/bulk").collect()
     assert len(lines) == 2 * len(batch)
+
+
+def test_watermarked_trend_closes_windows_with_their_full_counts(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    closed = {r["window_start"]: (r["positive"], r["negative"])
+              for r in live.sentiment_trend_watermarked(spark, root).collect()}
+    messages = read_table(spark, root, "text_messages")
+    wl = wordcount.load_wordlists(read_table(spark, root, "word_lists"))
+    table = {r["window_start"]: (r["positive"], r["negative"])
+             for r in wordcount.word_trend(ingest.text_contents(messages), wl, "10 seconds").collect()}
+    # One file is one micro-batch, so no row is late; windows that end within the delay stay open.
+    limit = messages.agg(F.max("timestamp") - F.expr("INTERVAL 1 HOUR 1 SECOND")).first()[0]
+    assert closed.items() <= table.items()
+    assert closed.keys() >= {start for start in table if start + timedelta(seconds=10) <= limit}
