@@ -124,6 +124,14 @@ def test_quality_facts_and_bands(spark, docs, empty):
     assert len(kept & set(range(200))) >= 190 and not kept & set(range(1000, 1010))
 
 
+def test_much_copied_text_does_not_narrow_the_band(spark):
+    words = np.random.default_rng(0).choice("the river bends past old mill and boats slow down before dusk".split(), (200, 80))
+    prose = [(n, " ".join(w), "en") for n, w in enumerate(words)]
+    copies = [(1000 + n, (" " if n % 2 else "\n").join(words[0]), "en") for n in range(1000)]
+    judged = quality.apply_quality_rules(spark.createDataFrame(prose + copies, "doc_id long, text string, lang string"))
+    assert judged.where("kept AND doc.doc_id < 200").count() >= 190
+
+
 def test_language_model_is_a_distribution():
     grams = quality.packed_ngrams(quality.symbols(PROSE * 5 + LONG[:5000]))
     model = quality.estimate(*np.unique(grams, return_counts=True))
