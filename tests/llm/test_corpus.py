@@ -111,6 +111,18 @@ def test_personal_data(docs, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_ibans_end_where_their_country_says(spark):
+    # Published example numbers, in sentences made up for the test.
+    ibans = ["DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "FR1420041010050500013M02606", "NO93 8601 1117 947",
+             "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]
+    after = ["", " Please pay", " BIC COBADEFF", " 2500 EUR", " A", ", then", "\nDE"]
+    rows = [(n, f"to {iban}{end}", iban) for n, (iban, end) in enumerate((i, e) for i in ibans for e in after)]
+    rows += [(99, "to DE89 3704 0044 0532 0130 01 Please", None), (100, "to DE89 3704 0044 0532 0130 000", None)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, iban string"))
+    assert all([s["value"] for s in r["found"]["iban"]] == [r["doc"]["iban"]] * (r["doc"]["iban"] is not None)
+               for r in found.collect())
+
+
 def test_quality_facts_and_bands(spark, docs, empty):
     assert quality.text_facts("a b c\na b c\n\n\nx # a b c") == (11, 11, 1, 1, 9)
     rows = quality.apply_quality_rules(docs).select("doc.*", "base_failed", "kept").collect()
