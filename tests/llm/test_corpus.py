@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -245,6 +246,30 @@ def test_licences_are_inherited(spark, empty):
     assert licenses.scan_licences(empty.selectExpr("source AS path", "text")).count() == 0
 
 
+def test_wrapped_headers_and_whole_licence_files(spark):
+    # Standard texts in files made up for the test: wrapped anew, with a holder's name, between other comments and code.
+    folder = os.path.join(os.path.dirname(licenses.__file__), "licence_texts")
+    files, expected = [], {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            text = file.read()
+        licence = name.removesuffix(".txt").removesuffix(".header")
+        if name.endswith(".header.txt"):
+            lines = [line for part in text.split("\n\n") for line in [*textwrap.wrap(part, 60), ""]]
+            forms = {"py": "#!/usr/bin/env python\n# Copyright (C) 2020 Ann Example\n#\n" + "".join(f"# {x}\n" for x in lines),
+                     "c": "/*\n * Copyright 2020 Ann Example\n *\n" + "".join(f" * {x}\r\n" for x in lines) + " */\n",
+                     "css": "/* reads rows\n\n" + "\n".join(lines) + "*/\n"}
+            for form, header in forms.items():
+                files.append((f"src/{name}.{form}", header + "import os\nrows = read(os.environ)\n" * 40))
+                expected[files[-1][0]] = (licence, None)
+        else:
+            files += [(f"{licence}/LICENSE", "Copyright (c) 2020 Ann Example\n\n" + text), (f"{licence}/a/b.py", "x = 1")]
+            expected |= {f"{licence}/LICENSE": (licence, None), f"{licence}/a/b.py": (licence, licence)}
+    files.append(("src/plain.py", "# This program reads the source and writes a copy without blank lines.\nimport os\n"))
+    rows = licenses.scan_licences(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["path"]: (r["licence"], r["inherited_from"]) for r in rows} == expected | {"src/plain.py": (None, None)}
+
+
 def test_placement_is_even_and_stable(docs, empty):
     names = [f"s{n}" for n in range(20)]
     before, after = placement.claim_slots(names), placement.claim_slots(names + ["new"])

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from importlib.resources import files as package_files
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.llm.common import text_or_empty, written
@@ -25,24 +26,46 @@ TEMPLATES = {
     "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted",
                      "Licensed under the BSD 3-Clause License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
 }
+for code, words in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+                    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items():
+    TEMPLATES[f"CC-{code}-4.0"] = [f"Licensed under CC {code} 4.0",
+                                   f"This work is licensed under a Creative Commons {words} 4.0 International License",
+                                   f"Creative Commons {words} 4.0 International Public License"]
 LEAST_COSINE = 0.8
-# A notice is a line that speaks of a licence or permission, as every template does.
-NOTICE = r"(?i)licen[cs]e|permission|permitted"
 TERM = r"[a-z0-9]+"
+# Words of any English text; they say nothing about a licence.
+COMMON_WORDS = ("a an and any are as at be but by for from has have if in is it may no not of on or other such that the "
+                "then this to under was which will with you your").split()
 LICENCE_FILES = r"(?i)^(licen[cs]e|copying)([-.].*)?$"
+COPYRIGHT_LINE = r"(?im)^[^a-z0-9\n©]*+(?:copyright|c\)|©)[^a-z0-9\n<]*+(?:c\)|[0-9]{4}|<)[^\n]*+$"
+COMMENT_LINES = r"(?m)(?:^[\t\x20]*+(?:#|//|\*|--|;|%)[^\n]*+\n?)++"
+COMMENT_ENDS = r"/\*|\*/|<!--|-->|\"{3}|'{3}"
+BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+(?=\n)"
 
 
 def idf(templates_with: int, templates: int) -> float:
     return 1 + math.log((1 + templates) / (1 + templates_with))
 
 
+def all_templates() -> list[tuple[str, str]]:
+    """Licence and text of each template: short notices, file headers, their first paragraphs, and whole licences."""
+    found = [(name, text) for name, texts in TEMPLATES.items() for text in texts]
+    for file in sorted(package_files(__package__).joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), re.sub(COPYRIGHT_LINE, "", file.read_text("utf-8"))
+        found.append((name.removesuffix(".header"), text))
+        if name.endswith(".header"):
+            found.append((name.removesuffix(".header"), text.split("\n\n")[0]))
+        if name == "GPL-3.0":  # the Affero licence is this text under its own name, but for one section
+            found.append(("AGPL-3.0", re.sub(r"(?i)GNU General", "GNU Affero General", text)))
+    return found
+
+
 def template_vectors() -> tuple[list[tuple[str, dict[str, float]]], dict[str, float]]:
     """Unit TF-IDF vector of each template with its licence, and the inverse document frequency of each term."""
-    counted = [(name, Counter(re.findall(TERM, text.lower()))) for name, texts in TEMPLATES.items() for text in texts]
+    counted = [(name, Counter(t for t in re.findall(TERM, text.lower()) if t not in COMMON_WORDS))
+               for name, text in all_templates()]
     weights = {term: idf(n, len(counted)) for term, n in Counter(t for _, counts in counted for t in counts).items()}
     vectors = []
     for name, counts in counted:
@@ -52,26 +75,63 @@ def template_vectors() -> tuple[list[tuple[str, dict[str, float]]], dict[str, fl
     return vectors, weights
 
 
+def anchor_terms(vectors: list[tuple[str, dict[str, float]]]) -> list[str]:
+    """Terms of which every text close to a template has at least one.
+
+    A text without them shares only the rest of the template's vector, whose length is below
+    LEAST_COSINE. Terms that serve many templates are taken first, which keeps the list short.
+    """
+    anchors: set[str] = set()
+    while True:
+        gains = Counter()
+        for _, vector in vectors:
+            if sum(w * w for term, w in vector.items() if term not in anchors) >= LEAST_COSINE ** 2 - 1e-6:
+                gains.update({term: w * w for term, w in vector.items() if term not in anchors})
+        if not gains:
+            return sorted(anchors)
+        anchors.add(max(gains, key=lambda term: (gains[term], term)))
+
+
+def possible_notices(text: Column, anchors: list[str]) -> Column:
+    """The parts of a text that may be a notice: lines, comments, paragraphs of either, and the whole text.
+
+    Lines that only name a copyright holder are left out of the longer parts. Null without any anchor term.
+    """
+    anchor = rf"(?i)(?<![a-z0-9])(?:{'|'.join(anchors)})(?![a-z0-9])"
+    unix = F.regexp_replace(text, r"\r\n?", "\n")
+    bare = F.regexp_replace(unix, COPYRIGHT_LINE, "")
+    longer = F.concat(F.array(bare), F.split(bare, COMMENT_ENDS), F.regexp_extract_all(bare, F.lit(COMMENT_LINES), F.lit(0)))
+    parts = F.concat(F.split(unix, "\n"), longer, F.flatten(F.transform(longer, lambda part: F.split(part, BLANK_LINE))))
+    return F.when(text.rlike(anchor), F.array_distinct(F.filter(parts, lambda part: part.rlike(anchor))))
+
+
 def match_notices(files: DataFrame) -> DataFrame:
-    """The best licence of each file with a line close to a template: (row, licence, cosine).
+    """The best licence of each file with a notice close to a template: (row, licence, cosine).
 
-    ``files`` has ``row`` and ``notices``, its lines that speak of a licence.
+    ``files`` has ``row`` and ``notices``, the parts of its text that may be one.
     """
     spark = files.sparkSession
     vectors, weights = template_vectors()
-    known = spark.createDataFrame(sorted(weights.items()), "term string, idf double")
-    templates = spark.createDataFrame([(n, name, term, w) for n, (name, vector) in enumerate(vectors)
-                                       for term, w in sorted(vector.items())],
-                                      "template int, licence string, term string, share double")
+    shares: dict[str, list[tuple[int, str, float]]] = {term: [] for term in weights}
+    for n, (name, vector) in enumerate(vectors):
+        for term, share in vector.items():
+            shares[term].append((n, name, share))
+    known = spark.createDataFrame([(term, weights[term], shares[term]) for term in sorted(weights)],
+                                  "term string, idf double, shares array<struct<template:int,licence:string,share:double>>")
     lines = files.select("row", F.posexplode("notices").alias("line", "notice"))
     terms = (lines.select("row", "line", F.explode(F.regexp_extract_all(F.lower("notice"), F.lit(TERM), F.lit(0))).alias("term"))
-             .groupBy("row", "line", "term").count()
+             .where(~F.col("term").isin(COMMON_WORDS)).groupBy("row", "line", "term").count()
              .join(F.broadcast(known), "term", "left")
              .withColumn("weight", F.col("count") * F.coalesce("idf", F.lit(idf(0, len(vectors))))))
-    norms = terms.groupBy("row", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    dots = (terms.join(F.broadcast(templates), "term").groupBy("row", "line", "template", "licence")
-            .agg(F.sum(F.col("weight") * F.col("share")).alias("dot")))
-    close = dots.join(norms, ["row", "line"]).withColumn("cosine", F.round(F.col("dot") / F.col("norm"), 9))
+    # The product of a notice with itself, under no template, gives its length; so terms are shuffled once.
+    itself = F.array(F.struct(F.lit(None).cast("int").alias("template"), F.lit(None).cast("string").alias("licence"),
+                              F.col("weight").alias("share")))
+    dots = (terms.select("row", "line", "weight", F.explode(F.concat(itself, F.coalesce("shares", F.array()))).alias("with"))
+            .groupBy("row", "line", "with.template", "with.licence").agg(F.sum(F.col("weight") * F.col("with.share")).alias("dot")))
+    close = (dots.groupBy("row", "line")
+             .agg(F.max(F.when(F.col("template").isNull(), F.sqrt("dot"))).alias("norm"),
+                  F.max(F.when(F.col("template").isNotNull(), F.struct(F.round("dot", 9).alias("dot"), "licence"))).alias("best"))
+             .select("row", "best.licence", F.round(F.col("best.dot") / F.col("norm"), 9).alias("cosine")))
     best = F.max(F.struct("cosine", "licence"))
     return (close.where(F.col("cosine") >= LEAST_COSINE).groupBy("row").agg(best.alias("best"))
             .select("row", "best.licence", "best.cosine"))
@@ -91,17 +151,16 @@ def inherit_licences(licensed: DataFrame, folders: DataFrame) -> DataFrame:
 def scan_licences(files: DataFrame, path: str = "path", text: str = "text") -> DataFrame:
     """The licence of each file: path, licence, cosine (of its own notice) and inherited_from (a folder).
 
-    A file's own notice is its line closest to a template. A file without one takes the licence of
+    A file's own notice is the line, comment, paragraph or whole text closest to a template. A file without one takes the licence of
     the nearest folder at or above its own that has a licence file; where folders have several, the
     closest notice counts. Files under no licensed folder, with a null path or without any text and
     folder have a null licence. Repeated paths keep one row each, other columns are ignored, and an
     empty table gives no rows.
     """
-    whole = text_or_empty(text)
-    lines = F.when(whole.rlike(NOTICE), F.filter(F.split(whole, r"[\r\n]+"), lambda line: line.rlike(NOTICE)))
+    notices = possible_notices(text_or_empty(text), anchor_terms(template_vectors()[0]))
     name = F.regexp_extract(path, r"([^/]*)$", 1)
     rows = written(files.select(
-        F.col(path).alias("path"), F.monotonically_increasing_id().alias("row"), lines.alias("notices"),
+        F.col(path).alias("path"), F.monotonically_increasing_id().alias("row"), notices.alias("notices"),
         F.regexp_replace(F.regexp_replace(path, r"[^/]*$", ""), "/$", "").alias("folder"),
         name.rlike(LICENCE_FILES).alias("is_licence")), "notices")
     own = written(rows.drop("notices").join(match_notices(rows), "row", "left"), "licences")
