@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.llm import (exact_copies, mixing, near_copies, packing, personal_data, placement, quality, toxicity,
-                         web_archive)
+from tidings.llm import (exact_copies, fill_in_middle, mixing, near_copies, packing, personal_data, placement, quality,
+                         toxicity, web_archive)
 from tidings.session import new_state_dir
 from tidings.sources.tables import read_table
 
@@ -78,3 +78,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard of every document among 256, stable when shards are added or removed."""
     docs = read_table(spark, root, "documents")
     return placement.place_documents(docs, SHARDS).select("doc.doc_id", "slot", "shard")
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the output and of what it restores to."""
+    made = fill_in_middle.to_fill_in_middle(read_table(spark, root, "documents", spread=True))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restored_text(), 256).alias("restored_sha256"))
