@@ -10,12 +10,16 @@ from __future__ import annotations
 
 import functools
 import heapq
+import json
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -24,69 +28,88 @@ CAPACITY = 2048
 END_ID = 1
 # Windows that differencing balances at a time.
 WINDOWS = 32
-CACHED_WORDS = 1_000_000
+# Texts of about this size are encoded together, so that words they share are encoded once.
+BYTES_AT_ONCE = 1 << 23
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-class WordEncoder:
-    """Token ids of texts as little-endian 32-bit integers; words met before come from a cache.
+class TextEncoder:
+    """Token ids of texts, as the tokenizer gives them.
 
     The tokenizer drops white space and never joins what it separates, so a text's ids are those of
-    its words in turn. It also keeps letters apart from punctuation and marks the token that ends a
-    run of letters, so new words are encoded many at a time and told apart by those tokens.
+    its words in turn, and words that many texts share are encoded once. Words of Latin letters, with or
+    without punctuation after them, need none of the tokenizer's normalising and go straight to its byte
+    pairs; a space stands there for the mark of a word's end.
     """
 
+    # No apostrophes, which the tokenizer may join to letters.
+    LETTER, PUNCTUATION = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]", r"[!-&(-/:-@\[-`{-~]"
+    PLAIN = f"^(?:{LETTER}+{PUNCTUATION}*|{PUNCTUATION}+)$"
+
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
-        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
-        self.marks = dict(zip(".,", self.ids([".", ","])))
-        self.words: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-    def learn(self, new: list[str]) -> None:
-        """Put new words into the cache."""
-        cores = {word: word[:-1] if word[-1:] in (".", ",") else word for word in new}
-        letters = [core for core in set(cores.values()) if core.isalpha() and core not in self.words]
-        for at in range(0, len(letters), 1000):
-            some = letters[at: at + 1000]
-            joined = np.frombuffer(self.ids([" ".join(some)])[0], "<u4")
-            ends = np.flatnonzero(self.ends[joined]) + 1
-            if len(ends) == len(some):
-                content = joined.tobytes()
-                self.words.update((word, content[4 * a: 4 * b]) for word, a, b in
-                                  zip(some, [0, *ends[:-1].tolist()], ends.tolist()))
-        others = []
-        for word, core in cores.items():
-            if word != core and core in self.words and core.isalpha():
-                self.words[word] = self.words[core] + self.marks[word[-1]]
-            elif word not in self.words:
-                others.append(word)
-        self.words.update(zip(others, self.ids(others)))
-
-    def encode(self, text: str) -> bytes:
-        # Python also splits at these four separators, the tokenizer does not.
-        if any(map(text.__contains__, "\x1c\x1d\x1e\x1f")):
-            return self.ids([text])[0]
-        words = text.split()
-        try:
-            return b"".join(map(self.words.__getitem__, words))
-        except KeyError:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-            self.learn([word for word in set(words) if word not in self.words])
-            return b"".join(map(self.words.__getitem__, words))
+        self.own_marks = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "$^"
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        # The file writes bytes as printable characters: most as themselves, the others from U+0100 on.
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        others = sorted(set(range(256)) - set(printable))
+        byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+        def content(token: str) -> bytes:
+            bare = token.removesuffix("</w>")
+            return bytes(map(byte_of.__getitem__, bare)) + (b" " if bare != token else b"")
+
+        vocabulary, merges = model["vocab"], [one + other for one, other in model["merges"]]
+        # What ends a word is joined first, then pairs in the order of the file.
+        ids = {content(char + "</w>"): vocabulary[char + "</w>"] for char in byte_of}
+        ids |= {bytes([b]): vocabulary[char] for char, b in byte_of.items()}
+        ids |= {content(token): vocabulary[token] for token in merges}
+        self.pairs = tiktoken.Encoding("words", pat_str="[^ ]+ ", special_tokens={},
+                                       mergeable_ranks={token: rank for rank, token in enumerate(ids)})
+        self.ids = np.array(list(ids.values()), "<u4")
+        self.ends = np.array([token.endswith(b" ") for token in ids])
+
+    def plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that match PLAIN, and how many each has."""
+        spaced = pc.utf8_ltrim(pc.replace_substring_regex(pc.utf8_lower(words), f"({self.PUNCTUATION}+)$", r" \1"), " ")
+        parts = 1 + pc.count_substring(spaced, " ").to_numpy()
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(spaced)], pa.int32()), spaced), " ")
+        tokens = self.pairs.encode_to_numpy(joined[0].as_py() + " ")
+        ends = np.flatnonzero(self.ends[tokens])[np.cumsum(parts) - 1] + 1
+        return self.ids[tokens], np.diff(ends, prepend=0)
+
+    def other_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.array([i for ids in found for i in ids], "<u4"), np.array([len(ids) for ids in found], np.int64)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; none may be null."""
+        marked = pc.match_substring_regex(texts, self.own_marks)
+        split = pc.ascii_split_whitespace(pc.if_else(marked, "", texts))
+        words = split.flatten().dictionary_encode()
+        which, words = words.indices.to_numpy(), words.dictionary
+        is_plain = pc.match_substring_regex(words, self.PLAIN)
+        plain, plain_sizes = self.plain_words(words.filter(is_plain))
+        other, other_sizes = self.other_words(words.filter(pc.invert(is_plain)).to_pylist())
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        sizes, starts = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        sizes[is_plain], sizes[~is_plain] = plain_sizes, other_sizes
+        starts[is_plain] = np.cumsum(plain_sizes) - plain_sizes
+        starts[~is_plain] = len(plain) + np.cumsum(other_sizes) - other_sizes
+        ends = np.concatenate([[0], np.cumsum(sizes[which])])
+        places = np.repeat(starts[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])
+        found = np.split(np.concatenate([plain, other])[places], ends[split.offsets.to_numpy()][1:-1])
+        for at in np.flatnonzero(marked.to_numpy(zero_copy_only=False)):
+            found[at] = self.other_words([texts[int(at)].as_py()])[0]
+        return found[: len(texts)]
 
 
 @functools.lru_cache(maxsize=2)
-def encoder(path: str) -> WordEncoder:
-    """One encoder for each Python worker, so its cache serves all tasks that run there."""
+def encoder(path: str) -> TextEncoder:
+    """One encoder for each Python worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordEncoder(path)
+    return TextEncoder(path)
 
 
 @dataclass
@@ -211,8 +234,13 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, text: str
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def encoded() -> Iterator[tuple[object, bytes]]:
             for batch in batches:
-                for doc, content in zip(batch.column(0), batch.column(1)):
-                    yield doc.as_py(), encoder(path).encode(content.as_py() or "") + end
+                texts = pc.fill_null(batch.column(1), "")
+                places = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // BYTES_AT_ONCE
+                starts = np.flatnonzero(np.diff(places, prepend=-1)).tolist()
+                for start, stop in zip(starts, [*starts[1:], len(texts)]):
+                    ids = encoder(path).encode(texts.slice(start, stop - start))
+                    for doc, content in zip(batch.column(0).slice(start, stop - start).to_pylist(), ids):
+                        yield doc, content.tobytes() + end
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
             columns = zip(*rows) if rows else [()] * len(schema)
