@@ -38,8 +38,7 @@ def test_ranked_matches_plain_window(spark):
     rows = [(rng.choice("aab"), rng.randrange(0, 40) if rng.random() > 0.1 else None, i) for i in range(500)]
     df = spark.createDataFrame(rows, "g string, t int, id int")
     order = [F.col("t").desc_nulls_last(), F.col("id").desc()]
-    bucket = F.coalesce(F.floor(F.col("t") / 7), F.lit(-1000))
-    got = series.ranked(df, ["g"], order, bucket, bucket_desc=True).select("id", "rank")
+    got = series.ranked(df, ["g"], order).select("id", "rank")
     want = df.select("id", F.row_number().over(Window.partitionBy("g").orderBy(*order)).alias("rank"))
     assert sorted(got.collect()) == sorted(want.collect())
 

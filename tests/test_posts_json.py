@@ -21,6 +21,12 @@ MESSAGES = [
     ('{"text":"a"} more', "malformed_json", None, None, None),
     ('{"text":"a"},{"text":"b"}', "malformed_json", None, None, None),
     ('[{"text":"a"}]', "malformed_json", None, None, None),
+    ('{"id":2,"text":"a"}] tail', "malformed_json", None, None, None),
+    ('{"id":4,"text":"a"}]', "malformed_json", None, None, None),
+    ('{"id":18,"text":"a"}],[{"id":1}', "malformed_json", None, None, None),
+    ('{"id":2,"text":"a"},{}]', "malformed_json", None, None, None),
+    ('{"id":1,"text":"a"}}', "malformed_json", None, None, None),
+    ('{"id":1,"text":"a","x":[{"y":[1]}]}', None, "a", None, None),
     ("null", "malformed_json", None, None, None),
     ("", "malformed_json", None, None, None),
     ('{"text":"a"', "malformed_json", None, None, None),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from tidings.functions.text import decode_utf8, parse_post_time, strip_non_ascii
 from tidings.sources.schemas import DELETE_JSON, POST_JSON
@@ -76,11 +76,16 @@ def _typed_post(raw: Column) -> Column:
 
 
 def _json_objects(text: Column, schema: StructType) -> Column:
-    """The JSON objects of a text as an array: one element for a text that is a single object.
+    """The JSON objects of a text as an array: one element for a text that is a single object, else none or several.
 
-    The text is parsed as the inside of an array, so anything after the object shows.
+    The text is parsed as the inside of an array, so anything after the object shows. A last element
+    with the text's hash must come out again, else the text has closed the array itself.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema), STRICT_JSON)
+    seal = F.xxhash64(text).cast("string")
+    sealed = StructType([*schema.fields, StructField("seal", VariantType())])
+    inside = F.from_json(F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]')), ArrayType(sealed), STRICT_JSON)
+    last = F.try_variant_get(F.get(inside, F.size(inside) - 1)["seal"], "$", "string")
+    return F.when(last == seal, F.slice(inside, F.lit(1), F.size(inside) - 1))
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.sizing import broadcast_if_small
 from tidings.functions.text import account_key, parse_post_time
-from tidings.operators.series import day_bucket, ranked
+from tidings.operators.series import ranked
 
 CURRENT_FIELDS = ["account", "created_at", "text", "lang", "retweet_count", "favorite_count",
                   "in_reply_to_status_id"]
@@ -74,19 +74,13 @@ def _recency_order():
     return [F.col("ts").desc_nulls_last(), F.col("post_id").desc()]
 
 
-def _recency_bucket():
-    # Days, newest first; posts whose time does not parse sort after every dated post.
-    return F.coalesce(day_bucket(F.col("ts")), F.lit(-(2 ** 62)))
-
-
 def timeline_recency(fetches: DataFrame) -> DataFrame:
     """Every distinct (account, post) with its recency rank in the account and the account's post count.
 
-    Ranks are computed per (account, day) and offset by the counts of the account's later days, so a
-    dominant account is spread over many tasks instead of one.
+    A dominant account is spread over many tasks, also when its posts share a day or have no date.
     """
     posts = account_posts(fetches)
-    ranks = ranked(posts, ["account"], _recency_order(), _recency_bucket(), bucket_desc=True, rank_col="posts_ago")
+    ranks = ranked(posts, ["account"], _recency_order(), rank_col="posts_ago")
     totals = posts.groupBy("account").agg(F.count(F.lit(1)).alias("posts"))
     return ranks.join(totals, "account").select("account", "post_id", "posts_ago", F.col("posts").cast("bigint"))
 
