@@ -58,7 +58,8 @@ def identified(docs: DataFrame, job: str) -> DataFrame:
         return docs.select(doc, F.struct(F.xxhash64("_metadata.file_path").alias("file"),
                                          F.col("_metadata.row_index").alias("place")).alias("row"))
     except AnalysisException:  # not a scan of files that know their rows' places
-        return written(docs.select(doc, F.monotonically_increasing_id().alias("row")), job)
+        number = F.struct(F.lit(0).cast("long").alias("file"), F.monotonically_increasing_id().alias("place"))
+        return written(docs.select(doc, number.alias("row")), job)
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The documents of a source, laid end to end, are cut into blocks of equal length. The mix has slots;
 each source gets as many as its target needs, and each slot falls on one of the output shards at
-random, which makes the counts of each source per shard multinomial. Slots are mapped to blocks by a
+random, which makes the counts of each source per shard multinomial (:func:`mix_blocks`). Slots are mapped to blocks by a
 pseudorandom permutation of the source's block numbers for each pass over the source, so no block is
 taken twice before all have been taken once.
 """
@@ -55,7 +55,7 @@ def source_targets(rows: DataFrame) -> DataFrame:
 
 def lay_out(rows: DataFrame) -> DataFrame:
     """Add ``start``, the words of the same source before each row."""
-    runs = rows.withColumn("run", F.floor(F.col("row") / RUN_ROWS))
+    runs = rows.withColumn("run", F.struct("row.file", F.floor(F.col("row.place") / RUN_ROWS).alias("part")))
     before_run = (runs.groupBy("source_key", "run").agg(F.sum("size").alias("words"))
                   .select("source_key", "run", (F.sum("words").over(Window.partitionBy("source_key").orderBy("run"))
                                                 - F.col("words")).alias("before")))
@@ -110,6 +110,17 @@ def source_key(source: str | Column) -> Column:
     return F.when(source.isNull(), "null").otherwise(F.concat(F.lit("="), source.cast("string")))
 
 
+def sized_rows(whole: DataFrame, text: str, source: str, *columns: Column) -> DataFrame:
+    """Source and number of words of each identified document, written once.
+
+    Rows are told apart, and later laid end to end, by file and place, so the mix does not depend on how
+    many tasks read them.
+    """
+    origin = F.col("doc")[source]
+    return written(whole.select("row", *columns, source_key(origin).alias("source_key"), origin.alias("source"),
+                                word_count(F.col("doc")[text]).alias("size")), "sizes")
+
+
 def measure_mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", source: str = "source") -> DataFrame:
     """What the mix takes of each document: doc_id, size, source_size, target, taken.
 
@@ -117,9 +128,7 @@ def measure_mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
     Null and repeated ids keep one row each, other columns are ignored, and an empty table gives no
     rows. The same rows in the same files give the same mix.
     """
-    rows = written(docs.select(F.col(doc_id).alias("doc_id"), source_key(source).alias("source_key"),
-                               F.col(source).alias("source"), word_count(text).alias("size"),
-                               F.monotonically_increasing_id().alias("row")), "sizes")
+    rows = sized_rows(identified(docs, "mix"), text, source, F.col("doc")[doc_id].alias("doc_id"))
     sources = written(source_targets(rows), "sources")
     taken = (taken_pieces(*plan_mix(rows, sources)).groupBy("row")
              .agg(F.sum(F.col("words") * F.col("times")).alias("taken")))
@@ -127,6 +136,33 @@ def measure_mix(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sou
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
+def spaced_words(text: Column) -> Column:
+    """The words of a text, each with the white space after it."""
+    return F.regexp_extract_all(text_or_empty(text), F.lit(rf"[^\x20\x09-\x0D]+(?:{SPACES})?"), F.lit(0))
+
+
+def mix_blocks(docs: DataFrame, text: str = "text", source: str = "source") -> DataFrame:
+    """The mix as blocks dealt to output shards: shard, source, slot, block, text.
+
+    Each block has BLOCK_WORDS words, which may come from several documents of a source; the last one of a
+    source may be shorter. Write it with ``partitionBy("shard")`` for shards that each hold the sources in
+    about their target shares. Odd input is handled as in :func:`measure_mix`.
+    """
+    whole = identified(docs, "mix")
+    rows = sized_rows(whole, text, source)
+    sources = written(source_targets(rows), "sources")
+    pieces, slots = plan_mix(rows, sources)
+    parts = F.transform("pieces", lambda p: F.struct(p["source_key"].alias("source_key"), p["block"].alias("block"), F.array_join(
+        F.slice("words", (p["first"] + 1).cast("int"), p["words"].cast("int")), "").alias("text")))
+    cut = (whole.select("row", spaced_words(F.col("doc")[text]).alias("words"))
+           .join(pieces.groupBy("row").agg(F.collect_list(F.struct("source_key", "block", "first", "words")).alias("pieces")), "row")
+           .select("row", F.inline(parts)))
+    blocks = (cut.groupBy("source_key", "block").agg(F.sort_array(F.collect_list(F.struct("row", "text"))).alias("parts"))
+              .select("source_key", "block", F.array_join(F.transform("parts", lambda p: F.rtrim(p["text"])), " ").alias("text")))
+    return (slots.join(blocks, ["source_key", "block"]).join(small(sources.select("source_key", "source")), "source_key")
+            .select("shard", "source", "slot", "block", "text"))
+
+
 def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", n_chars: str = "n_chars") -> DataFrame:
     """The mixed corpus, with the columns of the documents.
 
@@ -135,19 +171,15 @@ def mix_documents(docs: DataFrame, text: str = "text", source: str = "source", n
     is such a column, follows the text. Odd input is handled as in :func:`measure_mix`.
     """
     whole = identified(docs, "mix")
-    rows = written(whole.select(F.col("row").alias("document"), source_key(F.col("doc")[source]).alias("source_key"),
-                                F.col("doc")[source].alias("source"), word_count(F.col("doc")[text]).alias("size"),
-                                F.monotonically_increasing_id().alias("row")), "sizes")
+    rows = sized_rows(whole, text, source)
     sources = written(source_targets(rows), "sources")
-    pieces = (taken_pieces(*plan_mix(rows.drop("document"), sources)).groupBy("row")
-              .agg(F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("pieces"))
-              .join(rows.select("row", "document"), "row").select(F.col("document").alias("row"), "pieces"))
+    pieces = (taken_pieces(*plan_mix(rows, sources)).groupBy("row")
+              .agg(F.sort_array(F.collect_list(F.struct("first", "words", "times"))).alias("pieces")))
     turn = F.explode(F.sequence(F.lit(1), F.array_max("pieces.times"))).alias("turn")
     passes = pieces.where(F.array_max("pieces.times") > 0).select("row", "pieces", turn)
 
     content = text_or_empty(F.col("doc")[text])
-    spaced_words = F.regexp_extract_all(content, F.lit(rf"[^\x20\x09-\x0D]+(?:{SPACES})?"), F.lit(0))
-    parts = F.transform(F.array(spaced_words), lambda words: F.array_join(F.transform(
+    parts = F.transform(F.array(spaced_words(content)), lambda words: F.array_join(F.transform(
         F.filter("pieces", lambda p: p["times"] >= F.col("turn")),
         lambda p: F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")), "")), ""))[0]
     taken = F.when(F.array_min("pieces.times") >= F.col("turn"), content).otherwise(parts)

@@ -11,6 +11,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,10 @@ HTTP_START = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 
 
 def record(fields: dict[str, object], block: bytes) -> bytes:
-    """One record without the two line ends that close it; fields without a value are left out."""
+    """One record, dated now, without the two line ends that close it; fields without a value are left out."""
+    now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     lines = [VERSION, *(f"{name}: {value}".encode() for name, value in fields.items() if value is not None),
+             f"WARC-Date: {now}".encode(),
              f"Content-Length: {len(block)}".encode()]
     return LINE.join(lines) + RECORD_END + block
 
