@@ -1,4 +1,8 @@
-"""From raw documents to training sequences: filter, remove exact and near copies, mix sources, pack."""
+"""From raw documents to training sequences: filter, remove exact and near copies, mix sources, pack.
+
+Every stage tells rows apart by where they are stored, so null and repeated ids do no harm. An empty
+table passes through as an empty table, and all but the last stage keep the columns they are given.
+"""
 
 from __future__ import annotations
 
@@ -16,14 +20,22 @@ from tidings.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the word limits and the perplexity band of their language."""
+    """Documents that pass the word limits and the perplexity band of their language.
+
+    Null, empty and very short texts go; equal texts of one language stay or go together. A null or odd
+    language is judged with the others of its kind.
+    """
     rows = identified(docs, "quality")
     judged = apply_quality_rules(rows.select("row", "doc.text", "doc.lang"), ["row"])
     return without_rows(rows, judged.where(~F.col("kept")).select("doc.row"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group with the same text, the one with the smallest id."""
+    """One document of each group with the same text, the one with the smallest id.
+
+    Texts that differ in white space only are the same; null counts as empty. Null ids come last, and of
+    equal ids the row stored first stays.
+    """
     rows = identified(docs, "exact")
     digests = written(with_content_digest(rows.select("row", "doc.doc_id", "doc.text"))
                       .select("doc.row", "doc.doc_id", "digest").where("digest IS NOT NULL")
@@ -32,7 +44,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Texts without words are near each other. Ties are broken as for exact copies.
+    """
     rows = identified(docs, "near")
     prints = written(rows.select("row", "doc.doc_id", "doc.text")
                      .select("row", "doc_id", fingerprint_column("text").alias("fingerprint")), "simhash")
@@ -40,12 +55,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents as often as the weights of their sources ask for."""
+    """The documents as often as the weights of their sources ask for.
+
+    A document may come twice, or in part, with its id. Null is a source of its own; texts without words go.
+    """
     return mix_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Token sequences of equal length, one row per piece of a document."""
+    """Token sequences of equal length, one row per piece of a document.
+
+    Null and empty texts take one token, the end mark. Rows that share an id stay apart by their places.
+    """
     return pack_documents(docs)
 
 
