@@ -174,3 +174,23 @@ def test_union_and_preview(spark):
     both = union_timelines(a, b)
     assert both.count() == 3
     assert [r.id for r in sinks.preview(both, "id", 2).collect()] == [0, 1]
+
+
+def test_publishing_reads_only_the_buckets_of_its_keys(spark, scratch):
+    path = f"{scratch}/topic"
+    posts = spark.range(200).selectExpr("'t' AS topic", "id AS post_id", "encode('x', 'UTF-8') AS value")
+    assert sinks.publish_once(posts, path, ["post_id"], buckets=8) == 200
+    held = sinks.held_keys(spark.read.parquet(path), [3], ["post_id"])
+    scan = held._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in scan and "ReadSchema: struct<post_id:bigint>" in scan
+    assert 0 < held.count() < 60
+    assert sinks.publish_once(posts.where("post_id < 3"), path, ["post_id"], buckets=8) == 0
+
+
+def test_a_topic_without_messages_has_its_columns(spark, scratch):
+    path = f"{scratch}/topic"
+    posts = spark.range(3).selectExpr("'t' AS topic", "id AS post_id")
+    assert sinks.publish_once(posts.limit(0), path, ["post_id"]) == 0
+    assert spark.read.parquet(path).select("topic", "post_id").count() == 0
+    assert sinks.publish_once(posts, path, ["post_id"]) == 3
+    assert spark.read.parquet(path).count() == 3

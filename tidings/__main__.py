@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import argparse
 
-from tidings.plans import live, posts, text_topic, timeline, topics
+from tidings.plans import live, moods, posts, text_topic, timeline, topics, upkeep
 
-MODULES = (text_topic, posts, timeline, topics, live)
+MODULES = (text_topic, posts, timeline, topics, live, moods, upkeep)
 
 
 def jobs() -> dict:

@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidings.functions.labels import index_name, topic_name
 from tidings.functions.text import parse_post_time
-from tidings.functions.sizing import broadcast_if_small
-from tidings.operators import clusters, filters, ingest, routes, scoring, summaries, wordcount
+from tidings.operators import clusters, documents, filters, ingest, routes, scoring, summaries, wordcount
 from tidings.session import new_state_dir
 from tidings.sources import sinks
 from tidings.sources.tables import read_table
@@ -74,6 +72,20 @@ def hashtag_fanout_publish(spark: SparkSession, root: str, topic_dir: str | None
     return spark.read.parquet(topic_dir).select("topic", "post_id", "value")
 
 
+def backfill_hashtag_topics(spark: SparkSession, root: str, topic_dir: str | None = None) -> DataFrame:
+    """Publish posts that carry a tracked hashtag but never reached its topic, once per pair.
+
+    A post caught for one hashtag only is missing on the topics of its other ones. Posts that their authors
+    deleted are not brought back. Returns the messages that ``topic_dir`` holds after the run.
+    """
+    topic_dir = topic_dir or new_state_dir(spark, "backfill_hashtag_topics")
+    received = messages(spark, root)
+    missing = routes.missing_messages(received, read_table(spark, root, "tracked_hashtags"))
+    kept = missing.join(ingest.delete_notices(received), "post_id", "left_anti")
+    sinks.publish_once(kept, topic_dir, ["topic", "post_id"])
+    return spark.read.parquet(topic_dir).select("topic", "post_id", "value")
+
+
 def hashtag_routes(spark: SparkSession, root: str) -> DataFrame:
     """Filter term, topic and index name of each tracked hashtag."""
     return routes.hashtag_routes(read_table(spark, root, "tracked_hashtags"))
@@ -124,9 +136,7 @@ def cluster_map(spark: SparkSession, root: str) -> DataFrame:
 
 def tracked_topics(spark: SparkSession, root: str) -> DataFrame:
     """Topic and index name of each tracked hashtag."""
-    tracked = read_table(spark, root, "tracked_hashtags")
-    return broadcast_if_small(tracked.select(topic_name(F.col("hashtag")).alias("topic"),
-                                             index_name(F.col("hashtag")).alias("index_name")))
+    return documents.indexed_topics(read_table(spark, root, "tracked_hashtags"))
 
 
 def tracked_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -136,17 +146,9 @@ def tracked_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def hashtag_documents(spark: SparkSession, root: str) -> DataFrame:
     """Index documents of every tracked hashtag's topic: one per (index, post id), labelled by polarity."""
-    rows = ingest.valid_post_messages(tracked_messages(spark, root)).join(tracked_topics(spark, root), "topic")
-    position = F.struct("timestamp", "topic", "partition", "offset")
-    docs = (rows.groupBy("index_name", "post_id")
-            .agg(F.min_by(F.struct("author", "created_at", "text"), position).alias("p"))
-            .select("index_name", F.col("post_id").alias("doc_id"), F.col("p.author").alias("author"),
-                    F.col("p.created_at").alias("date"), F.col("p.text").alias("message")))
-    texts = docs.select(F.col("doc_id").alias("post_id"), F.col("message").alias("text")).dropDuplicates(["post_id"])
-    pol = scoring.mean_polarity(texts, read_table(spark, root, "polarity_lexicon"),
-                                read_table(spark, root, "sentiment_modifiers"))
-    return (docs.join(pol.select(F.col("post_id").alias("doc_id"), F.col("label").alias("sentiment")), "doc_id")
-            .select("index_name", "doc_id", "author", "date", "message", "sentiment"))
+    return documents.search_documents(messages(spark, root), tracked_topics(spark, root),
+                                      read_table(spark, root, "polarity_lexicon"),
+                                      read_table(spark, root, "sentiment_modifiers")).drop("position")
 
 
 def hashtag_sentiment_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -72,22 +72,32 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         return None
 
 
-def publish_once(df: DataFrame, path: str, key_cols: list[str]) -> int:
+def held_keys(published: DataFrame, buckets: list[int], key_cols: list[str]) -> DataFrame:
+    """The keys in some buckets of a topic folder; the files of other buckets are not opened."""
+    return published.where(F.col("bucket").isin(buckets)).select(*key_cols)
+
+
+def publish_once(df: DataFrame, path: str, key_cols: list[str], buckets: int = 256) -> int:
     """Append messages to a topic folder, skipping keys it already holds; returns rows appended.
 
-    The folder keeps the key columns next to ``topic`` and ``value``, so a rerun over the same
-    input publishes nothing new.
+    The folder keeps the key columns next to ``topic`` and ``value``, so a rerun over the same input publishes
+    nothing new. Messages lie in ``buckets`` by a hash of their key, and a run reads the keys of its own buckets
+    only: publishing a few posts does not read all that the topic ever held. A folder keeps its first number
+    of buckets.
     """
     spark = df.sparkSession
     existing = read_if_exists(spark, path)
-    fresh = df.dropDuplicates(key_cols)
+    keyed = df.dropDuplicates(key_cols).withColumn("bucket", F.pmod(F.xxhash64(*key_cols), F.lit(buckets)).cast("int"))
+    fresh = keyed.persist()
     if existing is not None:
-        fresh = fresh.join(existing.select(*key_cols), key_cols, "left_anti")
-    fresh = fresh.persist()
+        touched = [row["bucket"] for row in fresh.select("bucket").distinct().collect()]  # at most ``buckets``
+        fresh = fresh.join(held_keys(existing, touched, key_cols), key_cols, "left_anti")
     n = fresh.count()
-    if n or existing is None:  # a topic without messages still has its folder and columns
-        fresh.write.mode("append").parquet(path)
-    fresh.unpersist()
+    if n:
+        fresh.hint("rebalance", F.col("bucket")).write.mode("append").partitionBy("bucket").parquet(path)
+    elif existing is None:  # a topic without messages still has its folder and columns
+        fresh.drop("bucket").write.mode("append").parquet(f"{path}/bucket=0")
+    keyed.unpersist()
     return n
 
 

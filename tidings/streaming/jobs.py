@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.labels import LIVE_INDEX, sentiment_label
 from tidings.functions.text import decode_utf8, strip_non_ascii
-from tidings.operators import ingest, scoring, timelines, wordcount
+from tidings.operators import documents, ingest, scoring, timelines, wordcount
 from tidings.sources import sinks
 from tidings.sources.schemas import ENVELOPE, TIMELINE
 from tidings.streaming.runner import run
@@ -208,6 +208,26 @@ def landed_posts(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
     return ingest.first_messages(spark.read.schema(schema).parquet(f"{dirs.output}/posts")).drop("position")
 
 
+def land_documents(messages: DataFrame, topics: DataFrame, polarity_lexicon: DataFrame, modifiers: DataFrame,
+                   dirs: StreamDirs, until_drained: bool = True, seconds: float | None = None) -> None:
+    """Continuous labelling of the posts on ``topics`` (topic, index_name): date and sentiment of each document.
+
+    A retried batch replaces its own rows; :func:`landed_documents` merges what several batches say of a post.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        found = documents.search_documents(batch, topics, polarity_lexicon, modifiers)
+        sinks.write_batch_partition(found.select("index_name", "doc_id", "date", "sentiment", "position"), dirs.output, batch_id)
+
+    run(messages.writeStream.foreachBatch(write), dirs.checkpoint, until_drained, seconds)
+
+
+def landed_documents(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
+    """Date and sentiment of each document that :func:`land_documents` has stored."""
+    schema = ("index_name string, doc_id bigint, date string, sentiment string, "
+              "position struct<timestamp: timestamp, topic: string, partition: int, offset: bigint>")
+    return documents.merge_documents(spark.read.schema(schema).parquet(dirs.output), ["date", "sentiment"])
+
+
 def land_fetches(fetches: DataFrame, dirs: StreamDirs, until_drained: bool = True, seconds: float | None = None) -> None:
     """Continuous merging of timeline fetches: each micro-batch adds one row per post to the stored table.
 
