@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 # Labelled documents that the model is fitted on at most; chosen by a hash of their id.
 TRAINING_DOCUMENTS = 20_000
-LEXICON_ENTRIES = 500
 # An entry is in this many labelled documents at least, and nearly all of them are toxic.
 LEAST_DOCUMENTS, LEAST_PRECISION = 4, 0.9
 BEGINNINGS = range(4, 8)  # lengths of the word beginnings considered
@@ -175,19 +174,31 @@ def _terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                            columns=["term", "whole", "clean", "toxic"])
 
 
+def merge_terms(terms: list[tuple[str, bool]]) -> tuple[list[str], list[str]]:
+    """Words and beginnings to keep of (term, is a whole word), most telling first.
+
+    A term adds nothing when an earlier beginning covers it, or when it is itself how an earlier term begins.
+    """
+    words, beginnings, begun = [], set(), set()
+    for term, whole in terms:
+        starts = [term[:n] for n in range(1, len(term) + 1)]
+        if term not in begun and beginnings.isdisjoint(starts):
+            begun.update(starts)
+            if whole:
+                words.append(term)
+            else:
+                beginnings.add(term)
+    return words, sorted(beginnings)
+
+
 def learn_lexicon(training: DataFrame) -> Lexicon:
-    """The most frequent words and beginnings that only toxic documents have, at most LEXICON_ENTRIES."""
+    """All words and beginnings that are telling in ``training``, whose size :func:`fit` bounds."""
     n = F.col("clean") + F.col("toxic")
     terms = (training.mapInPandas(_terms, "term string, whole boolean, clean long, toxic long")
              .groupBy("term", "whole").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
              .where((n >= LEAST_DOCUMENTS) & (F.col("toxic") >= LEAST_PRECISION * n))
-             .orderBy(F.desc("toxic"), F.desc(F.length("term")), F.desc("whole"), "term").limit(LEXICON_ENTRIES).collect())
-    words, beginnings = [], []
-    for row in terms:  # an entry that a more frequent one covers, or that only shortens one, adds nothing
-        term = row["term"]
-        if not term.startswith(tuple(beginnings) or ("\0",)) and not any(e.startswith(term) for e in [*words, *beginnings]):
-            (words if row["whole"] else beginnings).append(term)
-    return Lexicon(words, beginnings)
+             .orderBy(F.desc("toxic"), F.desc(F.length("term")), F.desc("whole"), "term").select("term", "whole").collect())
+    return Lexicon(*merge_terms([tuple(row) for row in terms]))
 
 
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id") -> ToxicityModel:
