@@ -49,7 +49,7 @@ def test_running_totals_survive_restarts(spark, data_dir, scratch, folder):
     for chunk in (paths[:2], paths[2:]):
         _staged(chunk, inbox)
         jobs.running_totals(stream_folder(spark, inbox, max_files_per_trigger=1), wl, dirs)
-    streamed = jobs.read_output(spark, dirs).select("label", "total").toPandas()
+    streamed = jobs.latest_totals(spark, dirs).toPandas()
     polar = wordcount.polar_tokens(ingest.text_contents(read_table(spark, root, "text_messages")), wl, keep=[])
     batch = wordcount.label_totals(polar).toPandas()
     assert_same_rows(streamed, batch)

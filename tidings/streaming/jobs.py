@@ -17,14 +17,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidings.functions.labels import LIVE_INDEX, sentiment_label
 from tidings.functions.text import decode_utf8, strip_non_ascii
 from tidings.operators import documents, ingest, scoring, timelines, wordcount
 from tidings.sources import sinks
 from tidings.sources.schemas import ENVELOPE, TIMELINE
+from tidings.streaming import offsets
 from tidings.streaming.runner import run
 
+TOTALS = T.StructType([T.StructField("label", T.StringType()), T.StructField("total", T.LongType()),
+                       T.StructField("batch_id", T.LongType())])
 
 
 @dataclass
@@ -75,15 +79,33 @@ def word_trend(messages: DataFrame, wordlist: DataFrame, dirs: StreamDirs, width
 
 def running_totals(messages: DataFrame, wordlist: DataFrame, dirs: StreamDirs, echo: bool = False,
                    until_drained: bool = True, seconds: float | None = None) -> None:
-    """Running total of positive and negative words, kept in the checkpointed state across restarts."""
-    polar = wordcount.polar_tokens(contents(dedupe(messages)), wordlist, keep=[])
-    totals = polar.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("total"))
+    """Running total of positive and negative words, kept across restarts.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(dirs.output)
-        _echo(batch, echo)
+    Each micro-batch adds its own counts to the totals after the batch before and stores them under its id, so
+    a retried batch comes to the same totals; :func:`latest_totals` reads them. The state holds intervals of seen
+    offsets, not messages.
+    """
+    decoded = messages.select("topic", "partition", "offset", strip_non_ascii(decode_utf8(F.col("value"))).alias("content"))
+    fresh = offsets.first_deliveries(decoded).where(F.col("content").isNotNull())
 
-    run(totals.writeStream.outputMode("complete").foreachBatch(write), dirs.checkpoint, until_drained, seconds)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = (wordcount.polar_tokens(batch, wordlist, keep=[]).groupBy("label")
+                  .agg(F.count(F.lit(1)).cast("bigint").alias("total")))
+        before = sinks.read_if_exists(batch.sparkSession, dirs.output, TOTALS)
+        if before is not None:
+            counts = counts.unionByName(before.where(F.col("batch_id") == batch_id - 1).drop("batch_id"))
+        sinks.write_batch_partition(counts.groupBy("label").agg(F.sum("total").alias("total")), dirs.output, batch_id)
+        _echo(latest_totals(batch.sparkSession, dirs), echo)
+
+    run(fresh.writeStream.foreachBatch(write), dirs.checkpoint, until_drained, seconds)
+
+
+def latest_totals(spark: SparkSession, dirs: StreamDirs) -> DataFrame:
+    """``label, total`` after the last micro-batch of :func:`running_totals`; no rows before the first polar word."""
+    totals = sinks.read_if_exists(spark, dirs.output, TOTALS)
+    if totals is None:
+        return spark.createDataFrame([], "label string, total bigint")
+    return totals.groupBy("label").agg(F.max_by("total", "batch_id").alias("total"))
 
 
 def batch_history(messages: DataFrame, wordlist: DataFrame, dirs: StreamDirs,
