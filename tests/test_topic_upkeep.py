@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -122,6 +123,26 @@ def test_live_map_slices(spark, data_dir, scratch):
             assert firsts == [0]
 
 
+def test_a_late_message_clusters_its_own_slice_again(spark, data_dir, scratch):
+    source = pq.read_table(table_path(os.path.join(data_dir, "sf0.001"), "text_messages"))
+    inbox, base = table_path(scratch, "text_messages"), os.path.join(scratch, "state")
+    os.makedirs(inbox)
+    spark.read.parquet(table_path(os.path.join(data_dir, "sf0.001"), "stop_words")).write.parquet(table_path(scratch, "stop_words"))
+    pq.write_table(source.slice(1), os.path.join(inbox, "first.parquet"))
+    live.live_topic_map_batches(spark, scratch, base)
+    late = source.slice(0, 1)
+    late = late.set_column(late.schema.get_field_index("offset"), "offset", pa.array([10**9], late.schema.field("offset").type))
+    pq.write_table(late, os.path.join(inbox, "late.parquet"))
+    rows = live.live_topic_map_batches(spark, scratch, base).toPandas()
+    key = ["topic", "partition", "offset"]
+    assert not rows.duplicated(key).any() and (rows["offset"] == 10**9).sum() == 1
+    slices = [spark.read.parquet(entry.path).select("batch_start").distinct().count()
+              for entry in sorted(os.scandir(os.path.join(base, "output", "clusters")), key=lambda e: int(e.name.split("=")[-1]))]
+    assert slices[0] > 1 and slices[1] == 1
+    spread = live.live_topic_map_batches(spark, scratch, os.path.join(scratch, "anew")).toPandas()
+    assert_same_rows(rows[[*key, "batch_start"]], spread[[*key, "batch_start"]])
+
+
 def test_timeline_table_takes_fetches_as_they_come(spark, data_dir, scratch):
     source = pq.read_table(table_path(os.path.join(data_dir, "odd"), "timeline_posts"))
     inbox, base = table_path(scratch, "timeline_posts"), os.path.join(scratch, "state")
