@@ -48,11 +48,12 @@ def maintain_stored_tables(spark: SparkSession, root: str, base: str | None = No
     creation, null when that does not parse; a search document has the day of its post.
     """
     base = base or new_state_dir(spark, "maintain_stored_tables")
-    landed = posts.ingest_posts(spark, root, f"{base}/ingested-posts").withColumn("day", F.to_date("ts"))
+    # Each table is merged once, for its snapshot and for the counts; the days of the posts serve the documents too.
+    landed = posts.ingest_posts(spark, root, f"{base}/ingested-posts").withColumn("day", F.to_date("ts")).persist()
     fetched = (timeline.upsert_timeline(spark, root, f"{base}/ingested-timeline")
-               .withColumn("day", F.to_date(parse_post_time(F.col("created_at")))))
+               .withColumn("day", F.to_date(parse_post_time(F.col("created_at")))).persist())
     days = landed.select(F.col("post_id").alias("doc_id"), "day")
-    documents = posts.hashtag_documents(spark, root).join(days, "doc_id", "left")
+    documents = posts.hashtag_documents(spark, root).join(days, "doc_id", "left").persist()
     notices = kept_notices(spark, root, base).select("post_id", F.lit(True).alias("deleted"))
     snapshot, counts = f"tables-{uuid.uuid4().hex[:12]}", None
     for name, rows, key in zip(TABLES, (landed, fetched, documents), ("post_id", "id", "doc_id")):
@@ -64,6 +65,8 @@ def maintain_stored_tables(spark: SparkSession, root: str, base: str | None = No
                  .agg(F.count_if(~F.col("deleted")).alias("kept"), F.count_if("deleted").alias("removed")))
         counts = count if counts is None else counts.unionByName(count)
     counts.write.parquet(f"{base}/{snapshot}/counts")
+    for rows in (documents, fetched, landed):
+        rows.unpersist()
     listed = read_if_exists(spark, f"{base}/snapshots", spark.createDataFrame([], SNAPSHOT).schema)
     number = listed.count() if listed is not None else 0
     spark.createDataFrame([(snapshot, number)], SNAPSHOT).write.mode("append").parquet(f"{base}/snapshots")

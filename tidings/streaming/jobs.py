@@ -213,13 +213,13 @@ def land_posts(messages: DataFrame, dirs: StreamDirs, until_drained: bool = True
     Posts that several batches carry are merged by :func:`landed_posts`, so no batch reads the table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        parsed = ingest.parse_messages(batch).drop("json_text").persist()  # parsed once for both tables
         try:
-            sinks.write_batch_partition(ingest.rejects(batch), f"{dirs.output}/quarantine", batch_id)
-            sinks.write_batch_partition(ingest.positioned_posts(batch).withColumn("day", F.to_date("ts")),
+            sinks.write_batch_partition(ingest.parsed_rejects(parsed), f"{dirs.output}/quarantine", batch_id)
+            sinks.write_batch_partition(ingest.positioned(ingest.parsed_posts(parsed)).withColumn("day", F.to_date("ts")),
                                         f"{dirs.output}/posts", batch_id, within=["day"])
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     run(messages.writeStream.foreachBatch(write), dirs.checkpoint, until_drained, seconds)
 
