@@ -153,6 +153,27 @@ def test_language_model_is_a_distribution():
         assert np.exp(model.score(after)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_language_model_tells_all_characters_apart(spark):
+    letters = [chr(c) for c in range(0x400, 0x460)] + [chr(c) for c in range(0x4E00, 0x4F00)]
+    few, many = ([(" ".join(a + b for b in some),) for a in some] for some in (letters[:30], letters))
+    counted = [quality.count_ngrams(spark.createDataFrame(rows, "text string")).count() for rows in (few, many)]
+    assert counted[1] > 50 * counted[0]
+    joined = "".join(letters)
+    assert len(np.unique(quality.packed_ngrams(quality.symbols(joined)))) >= len(letters)
+
+
+def test_model_in_parts_judges_like_a_whole_one(spark, docs, monkeypatch):
+    def judged():
+        rows = quality.apply_quality_rules(docs).select("doc.*", "log_perplexity", "kept").collect()
+        return sorted((r["text"] or "", r["lang"] or "", r["kept"], r["log_perplexity"] or 0.0) for r in rows)
+
+    whole = judged()
+    monkeypatch.setattr(quality, "PART_NGRAMS", 8000)
+    assert len(list(quality.fit(docs))) > 1
+    for a, b in zip(whole, judged(), strict=True):
+        assert a[:3] == b[:3] and a[3] == pytest.approx(b[3], rel=1e-5)
+
+
 def test_mix_meets_targets(spark, docs, empty):
     rows = [(n, "w " * (5 + n * 37 % 900), s) for n, s in enumerate(["a", "b", "c", "d", None] * 60) if s != "a" or n < 30]
     result = mixing.measure_mix(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)).toPandas()
