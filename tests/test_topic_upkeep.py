@@ -95,7 +95,9 @@ def test_topic_profiles(spark, data_dir):
     weights = defaultdict(Counter)
     for r in topics.tfidf(spark, root).collect():
         weights[cluster[r["post_id"]]][r["term"]] += r["weight"]
-    profiles = topics.topic_profiles(spark, root).collect()
+    profiles = topics.topic_profiles(spark, root)
+    assert not any("timeline_posts" in f for f in profiles.inputFiles())  # the posts were scored before, once
+    profiles = profiles.collect()
     assert sorted(r["cluster"] for r in profiles) == sorted(set(cluster.values()))
     for r in profiles:
         members = [p for p, c in cluster.items() if c == r["cluster"]]
